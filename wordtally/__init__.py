@@ -13,6 +13,7 @@ from wordtally.operators.counts import (
     corpus_summary,
     doc_count_histogram,
     doc_frequency,
+    token_count_by,
     tokens_per_doc,
     word_count,
     word_count_by_doc,
@@ -41,6 +42,7 @@ __all__ = [
     "posting_list_length",
     "sort_by_word",
     "token_array",
+    "token_count_by",
     "tokenize",
     "tokens_per_doc",
     "top_k",

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from wordtally.operators.tokenize import tokenize
 
 
-
-
 def word_count(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, word_count)``: occurrences of every token over all rows."""
     return (
@@ -29,6 +27,19 @@ def word_count(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def token_count_by(corpus: DataFrame, key_col: str = "doc", text_col: str = "text",
+                   count_col: str = "n_tokens") -> DataFrame:
+    """``(key, n_tokens)``: token occurrences per value of ``key_col`` (null is one group).
+
+    Only keys with at least one token appear.
+    """
+    return (
+        tokenize(corpus, text_col, keep=[key_col])
+        .groupBy(key_col)
+        .agg(F.count(F.lit(1)).alias(count_col))
+    )
+
+
 def word_count_by_doc(
     corpus: DataFrame, doc_col: str = "doc", text_col: str = "text", count_col: str = "n"
 ) -> DataFrame:

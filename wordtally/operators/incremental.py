@@ -16,17 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.session import checkpoint_root
+from wordtally.session import checkpoint_root, path_exists
 
 RUN_COL = "run_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def write_run(df: DataFrame, table_path: str, run_id: str) -> None:
     """Store ``df`` as run ``run_id`` of the table, replacing that run if it was stored."""
     (
@@ -40,7 +34,7 @@ def write_run(df: DataFrame, table_path: str, run_id: str) -> None:
 
 def read_runs(spark: SparkSession, table_path: str, exclude_run: str | None = None) -> DataFrame | None:
     """All stored runs (optionally without one of them), or None if nothing is stored."""
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         return None
     df = spark.read.parquet(table_path)
     if exclude_run is not None:

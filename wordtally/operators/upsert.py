@@ -20,18 +20,12 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import distinct_token_array
 from wordtally.operators.versions import latest_records
-from wordtally.session import checkpoint_root
+from wordtally.session import checkpoint_root, path_exists
 
 BUCKET_COL = "doc_bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def upsert_postings(records: DataFrame, index_path: str, buckets: int = DEFAULT_BUCKETS,
                     id_col: str = "doc_id", version_col: str = "version",
                     body_col: str = "body") -> None:
@@ -39,7 +33,7 @@ def upsert_postings(records: DataFrame, index_path: str, buckets: int = DEFAULT_
     spark = records.sparkSession
     checkpoint_root(spark)
     incoming = latest_records(records.select(id_col, version_col, body_col), id_col, version_col)
-    stored = spark.read.parquet(index_path) if _exists(spark, index_path) else None
+    stored = spark.read.parquet(index_path) if path_exists(spark, index_path) else None
     if stored is not None:
         stored_versions = stored.filter(F.col("word").isNull()).select(
             id_col, F.col(version_col).alias("_stored"))

@@ -337,5 +337,4 @@ def top_k_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokens_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences per source value (null is one group): ``source, n_tokens``."""
     docs = read_table(spark, tables_dir, "documents").select("source", "text")
-    return tokenize(docs, "text", keep=["source"]).groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_tokens"))
+    return counts.token_count_by(docs, "source", "text")

@@ -32,12 +32,12 @@ def _decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def qualified_folder(spark: SparkSession, folder: str) -> str:
-    """The folder as the fully qualified URI that Spark reports for its files."""
+def folder_uri_path(spark: SparkSession, folder: str) -> str:
+    """The percent-encoded path part of the folder's qualified URI, with a final ``/``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
+    return fs.makeQualified(hadoop_path).toUri().getRawPath().rstrip("/") + "/"
 
 
 def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
@@ -50,14 +50,42 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
     reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(folder)
-    path = _decoded(F.col("_metadata.file_path"))
+    prefix = folder_uri_path(spark, folder) if document == RELATIVE_PATH else None
+    return lines_of(reader.load(folder), document, prefix)
+
+
+def stream_lines(spark: SparkSession, watch_path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``(doc, line)`` rows over files landing in ``watch_path``.
+
+    ``watch_path`` may be a glob such as ``landing/*``: files directly inside every
+    matching folder are read, each once, oldest first. Documents are base names.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return lines_of(reader.load(watch_path), BASE_NAME)
+
+
+def lines_of(raw: DataFrame, document: str = BASE_NAME,
+             folder_prefix: str | None = None) -> DataFrame:
+    """``(doc, line)`` from the rows of Spark's text source, batch or streaming.
+
+    Drops hidden files and names each line's document; ``folder_prefix`` (the encoded
+    path part of the folder's URI, see :func:`folder_uri_path`) is needed for relative
+    paths.
+    """
+    uri = F.col("_metadata.file_path")
+    path = _decoded(uri)
     name = base_name(path)
     if document == BASE_NAME:
         doc = name
     elif document == RELATIVE_PATH:
-        prefix = _decoded(F.lit(qualified_folder(spark, folder) + "/"))
-        doc = F.substring(path, F.length(prefix) + 1, 1 << 30)
+        if folder_prefix is None:
+            raise ValueError("relative paths need the folder's prefix")
+        # Drop the scheme and authority, then the folder's own path, before decoding.
+        uri_path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+        doc = _decoded(F.substring(uri_path, len(folder_prefix) + 1, 1 << 30))
     else:
         raise ValueError(f"document must be {BASE_NAME!r} or {RELATIVE_PATH!r}, not {document!r}")
     return (
