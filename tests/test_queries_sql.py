@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_connection, duck_rows, spark_rows
+from table_rows import duck_connection, duck_rows, spark_rows
 from wordtally.plans import corpus_queries
 from wordtally.plans.sql import sql_names, sql_text
 

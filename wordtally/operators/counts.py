@@ -51,18 +51,18 @@ def word_count_by_doc(
     )
 
 
-def word_doc_pairs(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
+def word_doc_pairs(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text",
+                   one_row_per_doc: bool = False) -> DataFrame:
     """``(word, doc)``: each distinct pair of a token and a document holding it.
 
     This is the inverted index as flat rows, which stays balanced however many
-    documents a word is in. Rows with a null document are dropped.
+    documents a word is in. Rows with a null document are dropped. With
+    ``one_row_per_doc`` (every document is exactly one row with a unique id) the pairs
+    are distinct once repeats inside the row are dropped, and no exchange is needed.
     """
-    return (
-        tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col, keep=[doc_col],
-                 distinct_per_row=True)
-        .select("word", doc_col)
-        .distinct()
-    )
+    pairs = tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col, keep=[doc_col],
+                     distinct_per_row=True).select("word", doc_col)
+    return pairs if one_row_per_doc else pairs.distinct()
 
 
 def doc_frequency(
@@ -78,11 +78,7 @@ def doc_frequency(
     counts them. Otherwise a document may span many rows, and distinct pairs are
     formed first.
     """
-    if one_row_per_doc:
-        pairs = tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col,
-                         distinct_per_row=True)
-    else:
-        pairs = word_doc_pairs(corpus, doc_col, text_col)
+    pairs = word_doc_pairs(corpus, doc_col, text_col, one_row_per_doc)
     return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("doc_count"))
 
 

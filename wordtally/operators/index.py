@@ -9,7 +9,8 @@ from wordtally.operators.counts import word_doc_pairs
 
 
 def inverted_index(
-    corpus: DataFrame, doc_col: str = "doc", text_col: str = "text", docs_col: str = "docs"
+    corpus: DataFrame, doc_col: str = "doc", text_col: str = "text", docs_col: str = "docs",
+    one_row_per_doc: bool = False,
 ) -> DataFrame:
     """``(word, docs)``: each word with the sorted distinct documents that hold it.
 
@@ -18,9 +19,10 @@ def inverted_index(
     A word's list is one row, so it must fit in a task: it is bounded by the number of
     documents, not by occurrences. For corpora where that is too large, use
     :func:`wordtally.operators.counts.word_doc_pairs`, the same index as flat rows.
+    ``one_row_per_doc`` is as for that function.
     """
     return (
-        word_doc_pairs(corpus, doc_col, text_col)
+        word_doc_pairs(corpus, doc_col, text_col, one_row_per_doc)
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(doc_col)).alias(docs_col))
     )

@@ -321,7 +321,8 @@ def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverted_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word with the sorted ids of the documents holding it: ``word, doc_ids``."""
-    return index.inverted_index(_documents(spark, tables_dir), "doc_id", docs_col="doc_ids")
+    return index.inverted_index(_documents(spark, tables_dir), "doc_id", docs_col="doc_ids",
+                                one_row_per_doc=True)
 
 
 def top_k_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
