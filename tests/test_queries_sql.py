@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from table_rows import duck_connection, duck_rows, spark_rows
@@ -9,16 +11,18 @@ from wordtally.plans import corpus_queries
 from wordtally.plans.sql import sql_names, sql_text
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    c = duck_connection(sf001)
-    yield c
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    c = duck_connection(path)
+    yield path, c
     c.close()
 
 
 @pytest.mark.parametrize("name", sql_names())
-def test_query_matches_sql(spark, sf001, con, name):
-    df = getattr(corpus_queries, name)(spark, sf001)
+def test_query_matches_sql(spark, tables, name):
+    path, con = tables
+    df = getattr(corpus_queries, name)(spark, path)
     got = spark_rows(df)
     want = duck_rows(con, sql_text(name), df.columns)
     assert sum(got.values()) == sum(want.values())
