@@ -118,21 +118,29 @@ def tokens_per_doc(lines: DataFrame, doc_col: str = "doc", text_col: str = "text
 def corpus_summary(lines: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
     """One row: ``n_lines``, ``n_documents``, ``n_tokens``, ``n_words``, ``n_pairs``.
 
-    Lines and documents count every row; the token figures come from per-document
-    counts. Each figure is a global aggregate with a partial step in every task, and
-    the scalar subqueries over the same plan are merged by the optimizer.
+    The text is tokenized once: per-document counts are rolled up per word, and one
+    global aggregate of those rows gives the token, vocabulary and pair totals. Lines
+    and documents are counted from a scan of the document column alone. Both sides are
+    single-row aggregates with a partial step in every task, joined as a scalar
+    subquery.
     """
-    per_doc = word_count_by_doc(lines, doc_col, text_col)
-    n_tokens = per_doc.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
-    n_pairs = per_doc.agg(F.count(F.lit(1))).scalar()
-    n_words = per_doc.select("word").distinct().agg(F.count(F.lit(1))).scalar()
+    per_word = (
+        word_count_by_doc(lines, doc_col, text_col)
+        .groupBy("word")
+        .agg(F.sum("n").alias("_occ"), F.count(F.lit(1)).alias("_docs"))
+    )
+    totals = per_word.select(F.struct(
+        F.coalesce(F.sum("_occ"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.count(F.lit(1)).alias("n_words"),
+        F.coalesce(F.sum("_docs"), F.lit(0)).cast("long").alias("n_pairs"),
+    )).scalar()
     return lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct(doc_col).alias("n_documents"),
     ).select(
         "n_lines",
         "n_documents",
-        n_tokens.alias("n_tokens"),
-        n_words.alias("n_words"),
-        n_pairs.alias("n_pairs"),
+        totals.getField("n_tokens").alias("n_tokens"),
+        totals.getField("n_words").alias("n_words"),
+        totals.getField("n_pairs").alias("n_pairs"),
     )

@@ -298,8 +298,8 @@ def top_k_per_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def records_latest_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over each document's newest version: ``word, word_count``."""
-    latest = versions.latest_records(read_table(spark, tables_dir, "doc_records"))
-    return counts.word_count(record_bodies(latest))
+    records = read_table(spark, tables_dir, "doc_records").select("doc_id", "version", "body")
+    return counts.word_count(record_bodies(versions.latest_records(records)))
 
 
 def records_latest_index(spark: SparkSession, tables_dir: str) -> DataFrame:
