@@ -15,6 +15,16 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for streaming on a cluster: RocksDB keeps large state (a whole vocabulary, or
+# every (word, document) pair) off the JVM heap, and changelog checkpointing uploads only
+# what changed in each micro-batch. Pass as ``conf`` before a checkpoint is first used;
+# a checkpoint keeps the provider it was created with.
+STREAMING_CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def get_session(
     master: str | None = None,

@@ -13,7 +13,8 @@ that the scan:
 * replaces ill-formed UTF-8 with U+FFFD.
 
 Large uncompressed files are split across tasks by Spark; a ``.gz`` file is read by one
-task, as gzip cannot be split.
+task, as gzip cannot be split. A folder of fewer splits than cores is spread over the
+cores before tokenizing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import base_name, is_hidden_name, valid_text
+from wordtally.sources.corpus import spread
 
 BASE_NAME = "base_name"
 RELATIVE_PATH = "relative_path"
@@ -51,7 +53,7 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     prefix = folder_uri_path(spark, folder) if document == RELATIVE_PATH else None
-    return lines_of(reader.load(folder), document, prefix)
+    return spread(lines_of(reader.load(folder), document, prefix))
 
 
 def stream_lines(spark: SparkSession, watch_path: str,
