@@ -77,6 +77,25 @@ def test_existing_output_fails_unless_overwrite(spark, mini, tmp_dir):
     _write(mini, {"e.txt": "new words"})
     run_word_count(spark, mini, out, overwrite=True)
     assert b"new\t1\n" in _read_output(out)
+    aside = [n for n in os.listdir(tmp_dir) if n.startswith("wc.replaced-")]
+    assert len(aside) == 1 and _read_output(os.path.join(tmp_dir, aside[0])) == before
+
+
+def test_a_stopped_run_leaves_no_output(spark, mini, tmp_dir, monkeypatch):
+    from wordtally.sources import sinks
+
+    out = os.path.join(tmp_dir, "wc")
+
+    def stop(*args):
+        raise KeyboardInterrupt("stopped before the result was complete")
+
+    monkeypatch.setattr(sinks, "_commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run_word_count(spark, mini, out)
+    assert not os.path.exists(out)
+    monkeypatch.undo()
+    run_word_count(spark, mini, out)
+    assert _read_output(out).count(b"fish\t3\n") == 1
 
 
 def test_a_folder_that_is_not_a_result_is_never_replaced(spark, mini, tmp_dir):

@@ -1,26 +1,28 @@
 """Result sinks: unquoted ``word<TAB>count`` text and reusable Parquet tables.
 
 Text results use Spark's text writer, never CSV: tokens cannot hold a TAB or line end,
-so ``word<TAB>count<LF>`` is lossless without quoting. Writes follow the word-count
-job's rules: an existing, complete output fails the job unless overwriting is asked;
-a folder left behind by a stopped run of this writer (Spark part files and staging
-folders, but no ``_SUCCESS`` marker) is replaced, so a restarted run ends with each row
-exactly once. Any other existing folder is never touched.
+so ``word<TAB>count<LF>`` is lossless without quoting.
+
+Every result is first written, with Spark's commit protocol, to a new staging folder
+beside the output path, and only a complete result is renamed onto the output path. So
+the output path holds either nothing or a whole result: a run stopped part way leaves
+only its staging folder, and a restart writes the result afresh, each row once. An
+existing output fails the job unless overwriting is asked; an overwritten result is
+moved aside to ``<output>.replaced-<id>``, never deleted.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SUCCESS_MARKER = "_SUCCESS"
-_SPARK_OUTPUT_NAME = re.compile(r"^(_SUCCESS|_temporary|_committed_.*|_started_.*|\.?part-.*)$")
+from wordtally.session import checkpoint_root
 
 
 class OutputExistsError(FileExistsError):
-    """The output path already holds a complete result and overwriting was not asked."""
+    """The output path already exists and overwriting was not asked."""
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -29,21 +31,39 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _write_mode(spark: SparkSession, path: str, overwrite: bool) -> str:
-    """Pick Spark's save mode after checking what already lies at ``path``."""
+def _check_target(spark: SparkSession, path: str, overwrite: bool) -> None:
     fs, hp = _fs_and_path(spark, path)
-    if not fs.exists(hp):
-        return "errorifexists"
-    if overwrite:
-        return "overwrite"
-    if not fs.getFileStatus(hp).isDirectory():
+    if fs.exists(hp) and not overwrite:
         raise OutputExistsError(f"output path exists: {path}")
-    names = [s.getPath().getName() for s in fs.listStatus(hp)]
-    if SUCCESS_MARKER in names:
-        raise OutputExistsError(f"output path holds a complete result: {path}")
-    if all(_SPARK_OUTPUT_NAME.match(n) for n in names):
-        return "overwrite"
-    raise OutputExistsError(f"output path exists and is not an unfinished result: {path}")
+
+
+def _staging_path(path: str) -> str:
+    return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, staged: str, path: str, overwrite: bool) -> None:
+    """Rename the complete result at ``staged`` onto ``path``."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, path)
+    if fs.exists(target):
+        if not overwrite:
+            raise OutputExistsError(f"output path exists: {path}")
+        aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
+        if not fs.rename(target, aside):
+            raise OSError(f"could not move the old result aside: {path}")
+    parent = target.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"could not move the result into place: {path}")
+
+
+def _write_result(df_writer_fn, spark: SparkSession, path: str, overwrite: bool) -> str:
+    _check_target(spark, path, overwrite)
+    staged = _staging_path(path)
+    df_writer_fn(staged)
+    _commit(spark, staged, path, overwrite)
+    return path
 
 
 def tsv_lines(df: DataFrame, key_col: str, value_col: str) -> Column:
@@ -62,22 +82,19 @@ def write_tsv(df: DataFrame, path: str, key_col: str = "word", value_col: str =
     then streams the sorted partitions into the file.
     """
     spark = df.sparkSession
-    mode = _write_mode(spark, path, overwrite)
+    _check_target(spark, path, overwrite)
     out = df.select(tsv_lines(df, key_col, value_col).alias("value"), *(
         [c.alias(f"_o{i}") for i, c in enumerate(order_by)] if order_by else []))
     if order_by:
         keys = [f"_o{i}" for i in range(len(order_by))]
         out = out.orderBy(*keys)
         if single_file:
-            from wordtally.session import checkpoint_root
-
             checkpoint_root(spark)
             out = out.checkpoint(eager=True).coalesce(1)
         out = out.select("value")
     elif single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).text(path)
-    return path
+    return _write_result(lambda staged: out.write.text(staged), spark, path, overwrite)
 
 
 def read_tsv(spark: SparkSession, path: str, key_col: str = "word",
@@ -91,9 +108,8 @@ def read_tsv(spark: SparkSession, path: str, key_col: str = "word",
 
 def save_table(df: DataFrame, path: str, overwrite: bool = False) -> str:
     """Store a typed result as Parquet at ``path`` for a later job, under the same rules."""
-    mode = _write_mode(df.sparkSession, path, overwrite)
-    df.write.mode(mode).parquet(path)
-    return path
+    return _write_result(lambda staged: df.write.parquet(staged), df.sparkSession, path,
+                         overwrite)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
