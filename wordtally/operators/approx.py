@@ -19,6 +19,11 @@ from wordtally.operators.tokenize import tokenize
 DEFAULT_RSD = 0.01
 DEFAULT_LG_K = 12
 DEFAULT_MAX_ITEMS = 10000
+# A frequent-items sketch over n items misses a count by at most about 3.5 n / max_items.
+# Counted over (word, doc) pairs, n is the documents times the distinct words of a
+# document, so the document ranking tracks more items to keep its error a small
+# fraction of the number of documents.
+DEFAULT_PAIR_MAX_ITEMS = 100000
 
 
 def approx_distinct_words(lines: DataFrame, doc_col: str = "doc", text_col: str = "text",
@@ -54,7 +59,7 @@ def approx_top_k_by_occurrences(lines: DataFrame, text_col: str = "text", k: int
 
 
 def approx_top_k(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text", k: int = 100,
-                 max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:
+                 max_items: int = DEFAULT_PAIR_MAX_ITEMS) -> DataFrame:
     """``(word, doc_count_est)``: the estimated k words in the most documents.
 
     The sketch counts distinct ``(word, doc)`` pairs, so a word's count is its number of
