@@ -120,27 +120,25 @@ def corpus_summary(lines: DataFrame, doc_col: str = "doc", text_col: str = "text
 
     The text is tokenized once: per-document counts are rolled up per word, and one
     global aggregate of those rows gives the token, vocabulary and pair totals. Lines
-    and documents are counted from a scan of the document column alone. Both sides are
-    single-row aggregates with a partial step in every task, joined as a scalar
-    subquery.
+    and documents are counted from a scan of the document column alone. The two
+    one-row aggregates, each with a partial step in every task, are stacked and folded
+    into one row, all in a single job.
     """
     per_word = (
         word_count_by_doc(lines, doc_col, text_col)
         .groupBy("word")
         .agg(F.sum("n").alias("_occ"), F.count(F.lit(1)).alias("_docs"))
     )
-    totals = per_word.select(F.struct(
+    none = F.lit(None).cast("long")
+    token_totals = per_word.agg(
         F.coalesce(F.sum("_occ"), F.lit(0)).cast("long").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_words"),
         F.coalesce(F.sum("_docs"), F.lit(0)).cast("long").alias("n_pairs"),
-    )).scalar()
-    return lines.agg(
+    ).select(none.alias("n_lines"), none.alias("n_documents"), "n_tokens", "n_words", "n_pairs")
+    line_totals = lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct(doc_col).alias("n_documents"),
-    ).select(
-        "n_lines",
-        "n_documents",
-        totals.getField("n_tokens").alias("n_tokens"),
-        totals.getField("n_words").alias("n_words"),
-        totals.getField("n_pairs").alias("n_pairs"),
-    )
+    ).select("n_lines", "n_documents", none.alias("n_tokens"), none.alias("n_words"),
+             none.alias("n_pairs"))
+    columns = ["n_lines", "n_documents", "n_tokens", "n_words", "n_pairs"]
+    return token_totals.unionByName(line_totals).agg(*[F.max(c).alias(c) for c in columns])

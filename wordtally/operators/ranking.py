@@ -69,11 +69,14 @@ def top_k_with_ties(counts: DataFrame, by: str = "doc_count", k: int = DEFAULT_K
                     word_col: str = "word") -> DataFrame:
     """Every row whose count is at least that of the k-th best row.
 
-    The cut-off is a scalar subquery over a bounded top-k, then a plain filter; the
-    result may hold more than k rows.
+    ``counts`` is materialized once in the shared checkpoint folder; the cut-off is a
+    bounded top k over that copy and the result a plain, parallel filter of it, so the
+    counts are computed once. The result may hold more than k rows.
     """
-    cutoff = top_k(counts, by, k, word_col).agg(F.min(by)).scalar()
-    return counts.filter(F.col(by) >= cutoff)
+    checkpoint_root(counts.sparkSession)
+    stored = counts.checkpoint(eager=True)
+    cutoff = top_k(stored, by, k, word_col).agg(F.min(by)).scalar()
+    return stored.filter(F.col(by) >= cutoff)
 
 
 def words_by_count(top: DataFrame, by: str = "doc_count", word_col: str = "word",
