@@ -28,10 +28,10 @@ from wordtally.session import path_exists
 from wordtally.streaming.changelog import BATCH_COL, changelog_writer, latest_values, write_batch
 
 
-def _start(df: DataFrame, name: str, checkpoint_dir: str, foreach_batch,
-           trigger: dict | None, output_mode: str = "update") -> StreamingQuery:
+def _start(df: DataFrame, checkpoint_dir: str, foreach_batch, trigger: dict | None,
+           output_mode: str = "update") -> StreamingQuery:
     writer = (
-        df.writeStream.queryName(name)
+        df.writeStream
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(foreach_batch)
@@ -47,7 +47,7 @@ def stream_word_count(lines: DataFrame, checkpoint_dir: str, table_path: str,
                       text_col: str = "text", trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(word, word_count)`` over every line of the stream up to date."""
     counts = tokenize(lines, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    return _start(counts, "word_count", checkpoint_dir, changelog_writer(table_path), trigger)
+    return _start(counts, checkpoint_dir, changelog_writer(table_path), trigger)
 
 
 def running_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_doc_frequency(lines: DataFrame, checkpoint_dir: str, table_path: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(word, doc_count)``, distinct documents per word, up to date."""
     freq = _doc_frequency_stream(lines, doc_col, text_col)
-    return _start(freq, "doc_frequency", checkpoint_dir, changelog_writer(table_path), trigger)
+    return _start(freq, checkpoint_dir, changelog_writer(table_path), trigger)
 
 
 def running_doc_frequency(spark: SparkSession, table_path: str) -> DataFrame:
@@ -119,7 +119,7 @@ def stream_top_k(lines: DataFrame, checkpoint_dir: str, counts_path: str, top_pa
         best = candidates.groupBy("word").agg(F.max("doc_count").alias("doc_count"))
         write_batch(top_k(best, "doc_count", k), top_path, batch_id)
 
-    return _start(freq, "top_k", checkpoint_dir, publish, trigger)
+    return _start(freq, checkpoint_dir, publish, trigger)
 
 
 def current_top_k(spark: SparkSession, top_path: str) -> DataFrame:
@@ -156,7 +156,7 @@ def stream_windowed_word_count(lines: DataFrame, checkpoint_dir: str, table_path
     arriving for them.
     """
     counts = _windowed_counts(lines, time_col, text_col, window, allowed_lateness)
-    return _start(counts, "windowed_word_count", checkpoint_dir, changelog_writer(table_path),
+    return _start(counts, checkpoint_dir, changelog_writer(table_path),
                   trigger)
 
 
@@ -170,7 +170,7 @@ def stream_late_rows_dropped(lines: DataFrame, checkpoint_dir: str, table_path:
     ends before it is not counted, and closed windows leave the state.
     """
     counts = _windowed_counts(lines, time_col, text_col, window, lateness)
-    return _start(counts, "late_rows_dropped", checkpoint_dir, changelog_writer(table_path),
+    return _start(counts, checkpoint_dir, changelog_writer(table_path),
                   trigger)
 
 
@@ -194,7 +194,7 @@ def stream_records_upsert(records: DataFrame, checkpoint_dir: str, index_path: s
         upsert_postings(batch, index_path, buckets, id_col, version_col, body_col)
 
     rows = records.select(id_col, version_col, body_col)
-    return _start(rows, "records_upsert", checkpoint_dir, upsert, trigger, output_mode="append")
+    return _start(rows, checkpoint_dir, upsert, trigger, output_mode="append")
 
 
 def postings_doc_frequency(spark: SparkSession, index_path: str,
