@@ -168,3 +168,12 @@ def test_approximations_are_close(spark):
     assert abs(df_est["w0"] - 40) <= 1
     top = approx.approx_top_k(df, k=10).collect()
     assert {r["word"] for r in top} <= set(words[:60])
+
+
+def test_pages_of_words_by_count(spark):
+    rows = [(f"w{i:02d}", 1) for i in range(7)] + [("a", 2), ("b", 2)]
+    df = spark.createDataFrame(rows, "word string, doc_count long")
+    got = {(r["doc_count"], r["page"]): list(r["words"])
+           for r in ranking.words_by_count_pages(df, page_size=3).collect()}
+    assert got == {(1, 0): ["w00", "w01", "w02"], (1, 1): ["w03", "w04", "w05"],
+                   (1, 2): ["w06"], (2, 0): ["a", "b"]}

@@ -89,17 +89,26 @@ def sort_by_word(counts: DataFrame, word_col: str = "word", position_col: str =
                  num_partitions: int | None = None) -> DataFrame:
     """Add each row's 1-based position in ascending word order, without a single task.
 
-    The rows are range-partitioned and sorted by word, materialized with a checkpoint in
-    the shared checkpoint folder, and numbered by the partition's offset (a prefix sum
-    over one count per partition, a table bounded by the partition count) plus the row's
-    index inside its partition. The result stays globally sorted by word.
+    See :func:`number_in_order`; the result stays globally sorted by word.
     """
-    spark = counts.sparkSession
+    return number_in_order(counts, [word_col], position_col, num_partitions)
+
+
+def number_in_order(df: DataFrame, order_cols: list[str], position_col: str = "position",
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add each row's 1-based position in ascending ``order_cols`` order.
+
+    The rows are range-partitioned and sorted, materialized with a checkpoint in the
+    shared checkpoint folder, and numbered by the partition's offset (a prefix sum over
+    one count per partition, a table bounded by the partition count) plus the row's
+    index inside its partition. No task ever holds more than its range of rows.
+    """
+    spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        counts.repartitionByRange(n, F.col(word_col))
-        .sortWithinPartitions(word_col)
+        df.repartitionByRange(n, *[F.col(c) for c in order_cols])
+        .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -112,12 +121,31 @@ def sort_by_word(counts: DataFrame, word_col: str = "word", position_col: str =
     )
     # One row per partition: a bounded table, safe to broadcast.
     index_in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
-    columns = [c for c in counts.columns]
     return (
         ordered.join(F.broadcast(offsets), "_part")
         .select(
             (F.coalesce(F.col("_offset"), F.lit(0)) + index_in_part + 1).cast("long")
             .alias(position_col),
-            *columns,
+            *df.columns,
         )
     )
+
+
+def words_by_count_pages(counts: DataFrame, by: str = "doc_count", page_size: int = 10000,
+                         word_col: str = "word", words_col: str = "words") -> DataFrame:
+    """``(count, page, words)``: every word grouped by its count, in pages of sorted words.
+
+    A bucket of one count can hold most of the vocabulary, so it is cut into pages of at
+    most ``page_size`` words: page p of a count holds its words ``p * page_size + 1`` to
+    ``(p + 1) * page_size`` in code-point order. Rows are numbered in ``(count, word)``
+    order without a single task (:func:`number_in_order`); each count's first position is
+    a partial aggregate; every page is then one bounded group.
+    """
+    numbered = number_in_order(counts.select(by, word_col), [by, word_col], "_pos")
+    starts = numbered.groupBy(by).agg(F.min("_pos").alias("_start"))
+    paged = numbered.join(starts, by).select(
+        by, word_col,
+        F.floor((F.col("_pos") - F.col("_start")) / F.lit(page_size)).cast("long").alias("page"),
+    )
+    return paged.groupBy(by, "page").agg(
+        F.sort_array(F.collect_list(word_col)).alias(words_col))

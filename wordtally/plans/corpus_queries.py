@@ -145,6 +145,12 @@ def words_by_doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.words_by_count(top_k(spark, tables_dir), "doc_count")
 
 
+def words_by_doc_count_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole vocabulary by document count, in pages of at most 10000 sorted words:
+    ``doc_count, page, words``."""
+    return ranking.words_by_count_pages(_doc_frequency(spark, tables_dir), "doc_count", 10000)
+
+
 def top_k_by_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent words by occurrences: ``word, word_count``."""
     return ranking.top_k(word_count(spark, tables_dir), "word_count", 100)
