@@ -23,12 +23,14 @@ from wordtally.operators.counts import (
 from wordtally.operators.index import inverted_index, posting_list_length
 from wordtally.operators.ranking import (
     ascending,
+    number_in_order,
     sort_by_word,
     top_k,
     top_k_per_group,
     top_k_with_ties,
     with_rank,
     words_by_count,
+    words_by_count_pages,
 )
 
 __all__ = [
@@ -39,6 +41,7 @@ __all__ = [
     "doc_count_histogram",
     "doc_frequency",
     "inverted_index",
+    "number_in_order",
     "posting_list_length",
     "sort_by_word",
     "token_array",
@@ -54,4 +57,5 @@ __all__ = [
     "word_doc_pairs",
     "word_stats",
     "words_by_count",
+    "words_by_count_pages",
 ]
