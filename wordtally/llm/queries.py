@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import (byte_bpe, phrase_fingerprint, quality_classifier, secret_ledger,
-                            sequence_packing, shards)
+from wordtally.llm import (byte_bpe, embedding_index, ngram_join, phrase_fingerprint, quality_classifier,
+                            secret_ledger, sequence_packing, shards)
 from wordtally.llm.tables import read_table, stored
 from wordtally.session import scratch_path
 
@@ -23,6 +23,11 @@ def held_out(id_col: str):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates every embedding has, and the group it belongs to."""
+    return embedding_index.link_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
 def phrase_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to an edited copy and to its neighbour."""
     return phrase_fingerprint.compare_with_next(read_table(spark, tables_dir, "documents"))
@@ -45,6 +50,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 on shingles of three words."""
+    return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"),
+                                            words=3, percent=90)
+
+
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and place in it, for 40 contiguous shards of equal bytes."""
     docs = read_table(spark, tables_dir, "documents")
