@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import (byte_bpe, embedding_index, ngram_join, phrase_fingerprint, quality_classifier,
+from wordtally.llm import (byte_bpe, embedding_index, license_join, ngram_join,
+                            phrase_fingerprint, pii_disclosure, quality_classifier,
                             secret_ledger, sequence_packing, shards)
 from wordtally.llm.tables import read_table, stored
 from wordtally.session import scratch_path
@@ -23,11 +24,29 @@ def held_out(id_col: str):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def joined_spans(spans):
+    """Spans with a kind, start and end as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every embedding has, and the group it belongs to."""
     return embedding_index.link_embeddings(read_table(spark, tables_dir, "embeddings"))
 
 
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document, and of the words that give it away."""
+    found = pii_disclosure.private_spans(read_table(spark, tables_dir, "documents"))
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii_disclosure.PATTERNS),
+                        F.sha2(joined_spans("spans"), 256).alias("base_sha256"),
+                        joined_spans(F.concat("spans", "terms")).alias("spans"))
+
+
 def phrase_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to an edited copy and to its neighbour."""
     return phrase_fingerprint.compare_with_next(read_table(spark, tables_dir, "documents"))
@@ -50,6 +69,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def license_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document says about its license."""
+    found = license_join.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 on shingles of three words."""
     return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"),
@@ -87,16 +112,12 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = secret_ledger.scan_versions(docs, scratch_path(spark, "secret-ledger"),
                                         path_col="doc_id")
-    base = F.filter("findings", lambda f: f["rule"].isin("assign", "access", "hex"))
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda f: F.concat_ws(
-            ":", f["rule"], f["start"].cast("string"), f["end"].cast("string"))), ",")
+    base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
 
     def count(kind):
-        return F.size(F.filter("findings", lambda f: f["rule"] == kind)).cast("long")
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
 
     return found.select("doc_id", count("assign").alias("n_assign"),
                         count("access").alias("n_access"), count("hex").alias("n_hex"),
-                        F.sha2(joined(base), 256).alias("base_sha256"),
-                        joined(F.col("findings")).alias("spans"))
+                        F.sha2(joined_spans(base), 256).alias("base_sha256"),
+                        joined_spans("findings").alias("spans"))

@@ -75,7 +75,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     """``(path_col, blob, findings)`` for every row of ``versions``, scanning only what is new.
 
     ``versions`` holds any number of historical versions of a path; a null text is an
-    empty one. ``findings`` is an array of ``(rule, start, end)`` in code points, by start and
+    empty one. ``findings`` is an array of ``(kind, start, end)`` in code points, by start and
     then in the order of ``rules``; it is empty for a clean text. Repeated rows are kept, and
     null paths too.
 
@@ -115,9 +115,9 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     ordered = F.transform(
         F.array_sort(F.transform("f", lambda x: F.struct(x["start"], place[x["rule"]], x["end"],
                                                          x["rule"]))),
-        lambda x: F.struct(F.split_part(x["rule"], F.lit("@"), F.lit(1)).alias("rule"),
+        lambda x: F.struct(F.split_part(x["rule"], F.lit("@"), F.lit(1)).alias("kind"),
                            x["start"].alias("start"), x["end"].alias("end")))
-    empty = F.array().cast("array<struct<rule:string,start:int,`end`:int>>")
+    empty = F.array().cast("array<struct<kind:string,start:int,`end`:int>>")
     return (held.join(found, "blob", "left")
             .select(F.col("__path").alias(path_col), "blob",
                     F.coalesce(ordered, empty).alias("findings")))
