@@ -21,7 +21,7 @@ from wordtally.llm.tables import map_column
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-ITEMS_PER_TASK = 100_000
+ITEMS_PER_TASK = 25_000
 KEPT_WORDS = 300_000
 # White space as the tokenizer's split pattern has it: Python's \\s without U+001C to U+001F.
 _CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -131,18 +131,18 @@ class OpenSequences:
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "length",
          order_cols: tuple[str, ...] = ("doc_id", "piece"),
-         items_per_task: int = ITEMS_PER_TASK) -> DataFrame:
+         items_per_task: int = ITEMS_PER_TASK, rows: int | None = None) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``, each sequence filled without gaps.
 
     Every task packs about ``items_per_task`` rows into sequences of its own, longest first,
     and keeps only the open gaps in memory. A new sequence is opened only if a row fits into
-    none. Rows are dealt by a hash of all their narrow columns and sorted by length and
-    ``order_cols``, so a task that runs again gives the same sequences. Lengths must be from
+    none. Pass the approximate number of ``rows`` if it is known, or they are counted first.
+    Rows are dealt by a hash of ``order_cols`` and sorted by length and these, so a task that runs again gives the same sequences. Lengths must be from
     1 to ``capacity``; without rows the result is empty. Columns named sequence_id or
     offset are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    tasks = max(1, round(pieces.count() / items_per_task))
+    tasks = max(1, round((rows or pieces.count()) / items_per_task))
     dealt = (pieces.repartition(tasks, *order_cols)
              .sortWithinPartitions(F.desc(length_col), *order_cols)
              .withColumn("__task", F.spark_partition_id().cast("long")))
