@@ -6,8 +6,8 @@ different orders before its sets are compared. Both orders begin with a fixed sh
 shingles, chosen by hash, and put rare ones first; only these need to be counted.
 
 Copies and large groups stay cheap. Texts with equal sets are joined as one. Each text is
-first compared with one typical text of its neighbourhood, and of what remains only pairs
-from different groups are compared, as other pairs could not change a group.
+first compared with one typical text of its neighbourhood. Then only texts and groups that are
+not joined yet are compared, as other pairs could not change a group.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from wordtally.llm.components import connected_components
 from wordtally.llm.tables import map_column, stored
 
 KEPT_WORDS = 300_000
+MEMBERS_PER_BLOCK = 512
 HASH_BYTES = 6
 _RANGE = 1 << (8 * HASH_BYTES)
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -117,9 +118,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     near = stored(map_column(near, "text", "n long, hashes binary", lambda: _whole_sets(words),
                              ["id"]).dropDuplicates(["id"]), "candidate-sets")
 
+    postings = stored(_with_bounds(postings, near, percent), "bounded-prefixes")
+
     links = stored(_verified(_typical_pairs(postings, percent), near, percent), "links")
     groups = connected_components(links)
-    more = stored(_verified(_pairs_across(postings, groups, percent), near, percent), "links")
+    wanted = stored(_texts_and_groups(postings, groups, percent), "texts-and-groups")
+    more = stored(_links_to_groups(wanted, groups, near, percent), "links")
     groups = connected_components(links.union(more))
 
     heads_of = classes.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
@@ -160,9 +164,9 @@ def _shingles(heads: DataFrame, common: int) -> DataFrame:
 def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
     """The rows of ``shingles`` that other sets hold too and that are in a prefix.
 
-    ``in_a`` and ``in_b`` say under which order; ``own`` is how many shingles only this set
-    holds. Both orders begin with those, as their count of 1 is the lowest. A set with too
-    few common shingles was given exactly its prefix, which is the same in both orders.
+    ``in_a`` and ``in_b`` say under which order. Both orders begin with the shingles that only
+    one set holds. A set with too few common shingles was given exactly its prefix, which is
+    the same in both orders.
     """
     counts = shingles.groupBy("shingle").count().where("count > 1")
     mine = Window.partitionBy("id")
@@ -175,14 +179,39 @@ def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
             F.floor(F.log2("count")), F.xxhash64("shingle"))) + F.col("own"))
     )
     whole = F.col("counted") < limit
-    return (ranked.select("shingle", "id", "n", "own", (whole | (F.col("a") <= limit)).alias("in_a"),
+    return (ranked.select("shingle", "id", "n", (whole | (F.col("a") <= limit)).alias("in_a"),
                           (whole | (F.col("b") <= limit)).alias("in_b"))
             .where("in_a OR in_b"))
 
 
-def _long_enough(percent: int, n: str, other: str):
-    """The length filter: sets of these sizes can be similar enough."""
-    return F.least(n, other) * 100 >= F.greatest(n, other) * percent
+def _with_bounds(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``postings`` with ``shared``: how many shingles of a set any other candidate holds.
+
+    No overlap can be larger. Under both orders a set's own shingles come first, so this is
+    the positional filter for all of them at once. Sets that can't link at all are left out.
+    """
+    def flat(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                hashes = [_unpacked(x) for x in part.column("hashes").to_pylist()]
+                ids = np.repeat(part.column("id").to_numpy(), [len(h) for h in hashes])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(hashes).astype(np.int64)), pa.array(ids)],
+                    names=["shingle", "id"])
+
+    alone = (sets.select("id", "hashes").mapInArrow(flat, "shingle long, id long")
+             .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+             .where("holders = 1").groupBy("id").agg(F.count("*").alias("alone")))
+    return (postings.join(alone, "id", "left")
+            .withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
+            .where(F.col("shared") * 100 >= F.col("n") * percent))
+
+
+def _may_link(percent: int, n: str, shared: str, other_n: str, other_shared: str):
+    """The length and positional filters: whether two sets can be similar enough."""
+    overlap = F.least(shared, other_shared)
+    return overlap * 100 >= (F.col(n) + F.col(other_n) - overlap) * percent
 
 
 def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -192,46 +221,94 @@ def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
     edited copies that is the original or the copy nearest to it.
     """
     rows = postings.where("in_a")
-    typical = rows.groupBy("shingle").agg(F.min(F.struct("own", "id", "n")).alias("typical"))
+    typical = rows.groupBy("shingle").agg(F.min(
+        F.struct((F.col("n") - F.col("shared")).alias("alone"), "id", "n", "shared"))
+        .alias("typical"))
     pairs = (rows.join(typical, "shingle").where("id <> typical.id")
-             .where(_long_enough(percent, "n", "typical.n"))
+             .where(_may_link(percent, "n", "shared", "typical.n", "typical.shared"))
              .groupBy("id", F.col("typical.id").alias("b")).count())
     best = pairs.groupBy("id").agg(F.max(F.struct("count", "b")).alias("best"))
     return best.select(F.col("id").alias("a"), F.col("best.b").alias("b"))
 
 
-def _pairs_across(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: candidates under both orders whose texts are in different groups so far.
+def _texts_and_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``(id, component)``: texts to compare with the members of another group.
 
-    Where most holders of a shingle are in one group, only the others are paired, with all.
+    They pass the filters, under both orders, for the best that a member could have. Where
+    most holders of a shingle are in one group, the others are compared with it.
     """
-    known = groups.withColumnRenamed("id", "known")
-    rows = (postings.join(known, F.col("id") == F.col("known"), "left")
-            .withColumn("component", F.coalesce("component", "id")).drop("known"))
-    main = (rows.groupBy("shingle", "component").count().groupBy("shingle")
-            .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
-            .where("groups > 1").select("shingle", F.col("most.component").alias("main")))
-    mixed = rows.join(main, "shingle")
-    a = mixed.where("component <> main").select(
-        "shingle", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "component", "in_a", "in_b")])
-    pairs = (a.join(mixed, "shingle")
-             .where("component <> a_component AND (component = main OR a_id < id)")
-             .where(_long_enough(percent, "n", "a_n")))
-    return (pairs.groupBy(F.least("id", "a_id").alias("a"), F.greatest("id", "a_id").alias("b"))
-            .agg(F.max(F.expr("in_a AND a_in_a")).alias("by_a"),
-                 F.max(F.expr("in_b AND a_in_b")).alias("by_b"))
-            .where("by_a AND by_b").select("a", "b"))
+    rows = (postings.join(groups, "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
+    held = rows.groupBy("shingle", "component").agg(
+        F.count("*").alias("rows"), F.min("n").alias("least_n"), F.max("shared").alias("most"),
+        F.max("in_a").alias("any_a"), F.max("in_b").alias("any_b"))
+    main = (held.groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("main"),
+                                        F.count("*").alias("groups"))
+            .where("groups > 1").select("shingle", F.col("main.component").alias("main")))
+    texts = rows.withColumnRenamed("component", "own").join(main, "shingle").where("own <> main")
+    overlap = F.least("shared", "most")
+    union = F.col("n") + F.greatest("least_n", overlap) - overlap
+    return (texts.join(held, "shingle")
+            .where("component <> own AND (component = main OR own < component)")
+            .where(overlap * 100 >= union * percent)
+            .groupBy("id", "component").agg(F.max(F.expr("in_a AND any_a")).alias("by_a"),
+                                            F.max(F.expr("in_b AND any_b")).alias("by_b"))
+            .where("by_a AND by_b").select("id", "component"))
+
+
+def _links_to_groups(wanted: DataFrame, groups: DataFrame, sets: DataFrame,
+                     percent: int) -> DataFrame:
+    """``(a, b)``: a similar member for each text and group in ``wanted`` that has one.
+
+    One is enough, as the members are joined already. Groups are split into blocks; a task
+    holds the sets of one block and reads its visitors one after another.
+    """
+    members = (sets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+               .join(wanted.select("component").distinct(), "component", "left_semi"))
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.count("*") / MEMBERS_PER_BLOCK).cast("int").alias("blocks"))
+    columns = ["component", "block", "visits", "id", "hashes"]
+    held = (members.join(blocks, "component")
+            .withColumn("block", F.pmod(F.hash("id"), "blocks")).withColumn("visits", F.lit(False)))
+    visitors = (wanted.join(blocks, "component").join(sets, "id")
+                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .withColumn("visits", F.lit(True)))
+    dealt = (held.select(*columns).union(visitors.select(*columns))
+             .repartition("component", "block").sortWithinPartitions("component", "block", "visits"))
+
+    def meet(batches):
+        current, block = None, []
+        for batch in batches:
+            found = []
+            for component, part, visits, key, data in zip(*batch.columns):
+                if (place := (component.as_py(), part.as_py())) != current:
+                    current, block = place, []
+                hashes = _unpacked(data.as_py())
+                if not visits.as_py():
+                    block.append((key.as_py(), hashes))
+                elif (other := next((i for i, h in block if _similar(hashes, h, percent)),
+                                    None)) is not None:
+                    found.append((key.as_py(), other))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64())
+                                              for i in (0, 1)], names=["a", "b"])
+
+    return dealt.mapInArrow(meet, "a long, b long")
+
+
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets of hashes have the wanted Jaccard similarity."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     def similar(batches):
         for batch in batches:
-            kept = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = _unpacked(x.as_py()), _unpacked(y.as_py())
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * common >= percent * (len(x) + len(y) - common))
+            kept = [_similar(_unpacked(x.as_py()), _unpacked(y.as_py()), percent)
+                    for x, y in zip(batch.column("of_a"), batch.column("of_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("of_a")), "a")

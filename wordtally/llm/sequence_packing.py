@@ -137,9 +137,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "
     Every task packs about ``items_per_task`` rows into sequences of its own, longest first,
     and keeps only the open gaps in memory. A new sequence is opened only if a row fits into
     none. Pass the approximate number of ``rows`` if it is known, or they are counted first.
-    Rows are dealt by a hash of ``order_cols`` and sorted by length and these, so a task that runs again gives the same sequences. Lengths must be from
-    1 to ``capacity``; without rows the result is empty. Columns named sequence_id or
-    offset are replaced.
+    Rows are dealt by a hash of ``order_cols`` and sorted by length and these, so a task that
+    runs again gives the same sequences. Lengths must be from 1 to ``capacity``; without rows
+    the result is empty. Columns named sequence_id or offset are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     tasks = max(1, round((rows or pieces.count()) / items_per_task))
