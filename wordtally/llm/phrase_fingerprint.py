@@ -89,7 +89,8 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     null text is empty. Null ids stand last, equal ids in the order of their texts.
     """
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 4 * partitions
     shares = F.array(*[F.lit((i + 1) / buckets) for i in range(buckets)])
     tops = docs.agg(F.percentile_approx(id_col, shares, F.lit(20 * buckets))).first()[0]
     tops = np.unique(np.array(tops or [], dtype=np.int64))  # one id per range of the shuffle
@@ -106,7 +107,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"),
                        F.posexplode(ranges(docs[id_col].cast("long"))).alias("follows", "range"))
-    rows = (rows.repartition(buckets, "range")
+    rows = (rows.repartitionByRange(partitions, "range")
             .sortWithinPartitions("range", "follows", F.desc_nulls_last("id"), "text"))
 
     id_type = docs.schema[id_col].dataType.simpleString()
