@@ -187,3 +187,25 @@ def test_output_sorted_by_code_point(spark, tmp_dir):
     out = os.path.join(tmp_dir, "wc")
     run_word_count(spark, folder, out)
     assert [ln.split("\t")[0] for ln in _read_output(out).decode().split("\n") if ln] == words
+
+
+def test_files_beside_a_partition_like_subfolder_are_read(spark, tmp_dir):
+    folder = _write(os.path.join(tmp_dir, "in[1]"), {"top.txt": "a b", "year=2026/in.txt": "c"})
+    assert [tuple(r) for r in read_lines(spark, folder).collect()] == [("top.txt", "a b")]
+    assert {r["doc"] for r in read_lines(spark, folder, recursive=True).collect()} == {
+        "top.txt", "in.txt"}
+    report = {r["path"]: (r["skipped"], r["n_lines"]) for r in scan_report(spark, folder).collect()}
+    assert report == {"top.txt": (None, 1), "year=2026/in.txt": ("subfolder", 0)}
+    out = os.path.join(tmp_dir, "out")
+    run_word_count(spark, folder, out)
+    assert _read_output(out) == b"a\t1\nb\t1\n"
+
+
+@pytest.mark.parametrize("via", [VIA_INDEX, VIA_COUNTS])
+def test_top_words_can_run_again_after_a_stop_behind_the_table(spark, mini, tmp_dir, via):
+    table, out = os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "out")
+    run_top_words(spark, mini, os.path.join(tmp_dir, "first"), k=3, via=via, table_path=table)
+    run_top_words(spark, mini, out, k=3, via=via, table_path=table)  # the table is there, no output
+    assert _read_output(out) == b'"sea\t1\nblue\t2\nfish\t3\n'
+    with pytest.raises(OutputExistsError):
+        run_top_words(spark, mini, out, k=3, via=via, table_path=table)

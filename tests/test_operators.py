@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from datetime import datetime
@@ -135,7 +136,7 @@ def test_upsert_any_order_same_index(spark, tmp_dir):
     for i, batches in enumerate(orders):
         path = f"{tmp_dir}/postings-{i}"
         for batch in batches:
-            upsert.upsert_postings(spark.createDataFrame(batch, schema), path, buckets=4)
+            upsert.upsert_postings(spark.createDataFrame(batch, schema), path)
         results.append({r["word"]: list(r["doc_ids"])
                         for r in upsert.postings_index(spark, path).collect()})
     assert results[0] == results[1] == results[2] == {"b": [1], "c": [1], "d": [3]}
@@ -177,3 +178,26 @@ def test_pages_of_words_by_count(spark):
            for r in ranking.words_by_count_pages(df, page_size=3).collect()}
     assert got == {(1, 0): ["w00", "w01", "w02"], (1, 1): ["w03", "w04", "w05"],
                    (1, 2): ["w06"], (2, 0): ["a", "b"]}
+
+
+def test_upsert_leaves_stored_files_alone_and_takes_empty_batches(spark, tmp_dir):
+    schema, path = "doc_id long, version int, body string", f"{tmp_dir}/postings"
+    upsert.upsert_postings(spark.createDataFrame([], schema), path)
+    assert upsert.postings_index(spark, path).collect() == []
+    upsert.upsert_postings(spark.createDataFrame([(1, 1, "a b"), (2, 1, "b")], schema), path)
+    before = {f: os.path.getmtime(f"{path}/{f}") for f in os.listdir(path) if f.endswith(".parquet")}
+    upsert.upsert_postings(spark.createDataFrame([(1, 2, "c")], schema), path)
+    assert all(os.path.getmtime(f"{path}/{f}") == t for f, t in before.items())
+    upsert.compact_postings(spark, path, f"{tmp_dir}/compacted")
+    for stored in (path, f"{tmp_dir}/compacted"):
+        assert {r["word"]: list(r["doc_ids"]) for r in upsert.postings_index(
+            spark, stored).collect()} == {"b": [2], "c": [1]}
+
+
+def test_an_empty_first_run_can_be_merged_with(spark, tmp_dir):
+    schema = "doc string, text string"
+    pairs, freq = f"{tmp_dir}/pairs", f"{tmp_dir}/freq"
+    for run, rows in (("1", []), ("2", [("a", "x")])):
+        incremental.merge_doc_pairs(counts.word_doc_pairs(spark.createDataFrame(rows, schema)),
+                                    pairs, freq, run)
+    assert [tuple(r) for r in incremental.stored_doc_frequency(spark, freq).collect()] == [("x", 1)]

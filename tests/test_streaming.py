@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from wordtally.sources.files import stream_lines
 from wordtally.streaming import queries as sq
 
 LINE_SCHEMA = "doc string, text string, modified_at timestamp"
@@ -60,7 +61,39 @@ def test_newest_version_wins_in_any_arrival_order(spark, tmp_dir):
                 [(3, 1, "gone"), (3, 2, "")]]
     for i, rows in enumerate(arrivals):
         _land(spark, rows, schema, folder, f"arrival-{i}")
-        _run(sq.stream_records_upsert(_stream(spark, folder, schema), ck, index, buckets=3,
-                                      trigger=ONCE))
+        _run(sq.stream_records_upsert(_stream(spark, folder, schema), ck, index, trigger=ONCE))
     got = {r["word"]: r["doc_count"] for r in sq.postings_doc_frequency(spark, index).collect()}
     assert got == {"new": 1, "words": 1, "kept": 1}
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, tmp_dir):
+    folder, ck, out = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
+    arrivals = [[("a", "newest", datetime(2026, 1, 10, 12))],
+                [("a", "newest", datetime(2026, 1, 10, 13))],
+                [("b", "late", datetime(2026, 1, 5, 12)), ("b", "timely", datetime(2026, 1, 10, 9))]]
+    for i, rows in enumerate(arrivals):
+        _land(spark, rows, LINE_SCHEMA, folder, f"arrival-{i}")
+        _run(sq.stream_late_rows_dropped(_stream(spark, folder, LINE_SCHEMA), ck, out,
+                                         trigger=ONCE))
+    counted = {r["word"] for r in sq.windowed_counts(spark, out).collect()}
+    assert counted == {"newest", "timely"}
+
+
+def test_files_with_an_old_modification_time_are_counted(spark, tmp_dir):
+    folder, ck, out = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
+    os.makedirs(folder)
+    for name, text, age in (("new.txt", "new", 0), ("old.txt", "old", 90 * 86400)):
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+        changed = datetime.now().timestamp() - age
+        os.utime(f"{folder}/{name}", (changed, changed))
+        lines = stream_lines(spark, folder)
+        _run(sq.stream_word_count(lines.withColumnRenamed("line", "text"), ck, out, trigger=ONCE))
+    assert {r["word"] for r in sq.running_word_counts(spark, out).collect()} == {"new", "old"}
+
+
+def test_a_stream_without_words_has_no_counts(spark, tmp_dir):
+    folder, ck, out = f"{tmp_dir}/in", f"{tmp_dir}/ck", f"{tmp_dir}/out"
+    _land(spark, [("a", "  ", datetime(2026, 1, 1))], LINE_SCHEMA, folder, "arrival")
+    _run(sq.stream_word_count(_stream(spark, folder, LINE_SCHEMA), ck, out, trigger=ONCE))
+    assert sq.running_word_counts(spark, out).collect() == []

@@ -1,18 +1,21 @@
 """Stored result tables kept up to date run by run.
 
 A stored table is a Parquet folder partitioned by ``run_id``: each run writes only its
-own partition with dynamic partition overwrite, so repeating a run replaces its rows
+own partition, so repeating a run replaces its rows
 instead of adding them again, and a run that stopped part way is simply run again. The
-table's value is the sum of its runs, read back with a single aggregation; each run's
-work is proportional to the new rows, not to the stored table.
+table's value is the sum of its runs, read back with a single aggregation. Merging word counts
+takes work in proportion to the new rows.
 
 Document frequencies cannot be added run by run (a document seen in two runs must count
 once), so they also keep the distinct ``(word, doc)`` pairs: a run stores only pairs no
-earlier run has, and adds one per new pair to the word's count.
+earlier run has, and adds one per new pair to the word's count. Finding these reads the
+stored pairs once.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +25,11 @@ RUN_COL = "run_id"
 
 
 def write_run(df: DataFrame, table_path: str, run_id: str) -> None:
-    """Store ``df`` as run ``run_id`` of the table, replacing that run if it was stored."""
-    (
-        df.withColumn(RUN_COL, F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COL)
-        .parquet(table_path)
-    )
+    """Store ``df`` as run ``run_id`` of the table, replacing that run if it was stored.
+
+    A run without rows is stored too, so the table can be read after it.
+    """
+    df.write.mode("overwrite").parquet(f"{table_path}/{RUN_COL}={quote(run_id, safe='')}")
 
 
 def read_runs(spark: SparkSession, table_path: str, exclude_run: str | None = None) -> DataFrame | None:

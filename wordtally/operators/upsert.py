@@ -1,16 +1,13 @@
-"""An inverted index of document versions, upserted in place bucket by bucket.
+"""An inverted index of document versions that only grows.
 
-The stored table holds postings ``(doc_id, version, word)`` partitioned by a hash
-bucket of ``doc_id``. Every stored document also has one marker row with a null word,
-which records its version even when its newest body has no tokens. An upsert:
+The stored table holds one row per document version: its id, its version and its distinct
+words. An upsert appends the versions that are newer than what is stored and touches no
+existing file, so its writes are proportional to the batch. Readers take the newest version
+of each document. :func:`compact_postings` writes a table without the older ones.
 
-1. keeps, per incoming document, its highest version;
-2. keeps only documents newer than the stored version (equal versions are copies);
-3. rewrites just the buckets holding changed documents, with dynamic partition
-   overwrite, after materializing the new rows in the checkpoint folder.
-
-Applying batches in any order, or the same batch twice, gives the same table, and the
-work of an upsert is bounded by the buckets it touches.
+A row is a whole document. Whatever part of a stopped upsert was stored is therefore valid,
+and running it again adds the rest. Applying batches in any order, or the same batch twice,
+gives the same index.
 """
 
 from __future__ import annotations
@@ -20,58 +17,47 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import distinct_token_array
 from wordtally.operators.versions import latest_records
-from wordtally.session import checkpoint_root, path_exists
-
-BUCKET_COL = "doc_bucket"
-DEFAULT_BUCKETS = 64
+from wordtally.session import path_exists
 
 
-def upsert_postings(records: DataFrame, index_path: str, buckets: int = DEFAULT_BUCKETS,
-                    id_col: str = "doc_id", version_col: str = "version",
-                    body_col: str = "body") -> None:
+def upsert_postings(records: DataFrame, index_path: str, id_col: str = "doc_id",
+                    version_col: str = "version", body_col: str = "body") -> None:
     """Apply a batch of document versions to the stored postings at ``index_path``."""
     spark = records.sparkSession
-    checkpoint_root(spark)
     incoming = latest_records(records.select(id_col, version_col, body_col), id_col, version_col)
-    stored = spark.read.parquet(index_path) if path_exists(spark, index_path) else None
-    if stored is not None:
-        stored_versions = stored.filter(F.col("word").isNull()).select(
-            id_col, F.col(version_col).alias("_stored"))
-        incoming = (
-            incoming.join(stored_versions, id_col, "left")
-            .filter(F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored")))
-            .drop("_stored")
-        )
-    changed = incoming.withColumn(
-        BUCKET_COL, F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))
-    tokens = F.coalesce(distinct_token_array(body_col), F.array().cast("array<string>"))
-    fresh = changed.select(
-        BUCKET_COL, id_col, version_col,
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("word"),
-    )
-    if stored is not None:
-        touched = changed.select(BUCKET_COL).distinct()
-        kept = (
-            stored.join(touched, BUCKET_COL, "left_semi")
-            .join(changed.select(id_col), id_col, "left_anti")
-            .select(BUCKET_COL, id_col, version_col, "word")
-        )
-        fresh = kept.unionByName(fresh)
-    fresh = fresh.checkpoint(eager=True)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(index_path)
-    )
+    if path_exists(spark, index_path):
+        known = (spark.read.parquet(index_path).groupBy(F.col(id_col).alias("_id"))
+                 .agg(F.max(version_col).alias("_stored")))
+        incoming = incoming.join(known, F.col(id_col) == F.col("_id"), "left").where(
+            F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored")))
+    words = F.coalesce(distinct_token_array(body_col), F.array().cast("array<string>"))
+    incoming.select(id_col, version_col, words.alias("words")).write.mode("append").parquet(index_path)
+
+
+def _newest(spark: SparkSession, index_path: str, id_col: str, version_col: str) -> DataFrame:
+    rows = spark.read.parquet(index_path)
+    newest = F.max_by(F.struct(version_col, "words"), version_col)
+    return rows.groupBy(id_col).agg(newest.alias("_v")).select(id_col, "_v.*")
+
+
+def current_postings(spark: SparkSession, index_path: str, id_col: str = "doc_id",
+                     version_col: str = "version") -> DataFrame:
+    """``(id, word)``: the distinct words of each document's newest version."""
+    return _newest(spark, index_path, id_col, version_col).select(
+        id_col, F.explode("words").alias("word"))
+
+
+def compact_postings(spark: SparkSession, index_path: str, compacted_path: str,
+                     id_col: str = "doc_id", version_col: str = "version") -> None:
+    """Store only each document's newest version in a new table at ``compacted_path``."""
+    _newest(spark, index_path, id_col, version_col).write.parquet(compacted_path)
 
 
 def postings_index(spark: SparkSession, index_path: str, id_col: str = "doc_id",
                    ids_col: str = "doc_ids") -> DataFrame:
     """``(word, doc_ids)``: the stored postings gathered per word, ids sorted."""
     return (
-        spark.read.parquet(index_path)
-        .filter(F.col("word").isNotNull())
+        current_postings(spark, index_path, id_col)
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(id_col)).alias(ids_col))
     )

@@ -20,7 +20,7 @@ from wordtally.operators.counts import doc_frequency, word_count
 from wordtally.operators.index import inverted_index, posting_list_length
 from wordtally.operators.ranking import DEFAULT_K, top_k
 from wordtally.sources.files import BASE_NAME, read_lines
-from wordtally.sources.sinks import load_table, save_table, write_tsv
+from wordtally.sources.sinks import check_target, load_table, save_table, write_tsv
 
 VIA_INDEX = "index"
 VIA_COUNTS = "counts"
@@ -64,8 +64,11 @@ def run_top_words(spark: SparkSession, input_dir: str, output_dir: str, k: int =
                   overwrite: bool = False, recursive: bool = False,
                   document: str = BASE_NAME) -> str:
     """Write the k words in the most files of ``input_dir``, lowest count first."""
+    check_target(spark, output_dir, overwrite)
     lines = read_lines(spark, input_dir, recursive=recursive, document=document)
-    top = top_words_from_lines(lines, k, via, table_path, overwrite)
+    # A table without an output is left from a run that stopped: it is built anew, and the
+    # old one moved aside.
+    top = top_words_from_lines(lines, k, via, table_path, overwrite=True)
     return write_top_words(top, output_dir, overwrite)
 
 

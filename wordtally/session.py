@@ -51,8 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one, else the context's
-    checkpoint folder. Only when neither is set (a local session) does it create a
-    fresh temporary folder and register it as the checkpoint folder.
+    checkpoint folder. Only when neither is set in a local session does it create a fresh
+    temporary folder and register it as the checkpoint folder. On a cluster that is an
+    error, as executors can't share a folder of the driver's machine.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -62,6 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="wordtally-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -15,27 +15,15 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import base_name
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               tasks: int | None = None) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``.
 
-    The scan is spread over the cluster's cores when it has fewer input splits than
-    cores (see :func:`spread`).
+    Spark reads at least one row group per task. For a table stored as a few large row groups,
+    ``tasks`` moves the rows to so many tasks first; it costs a shuffle of all columns used.
     """
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, redistributed round-robin when its scan has fewer splits than cores.
-
-    Tokenizing is the costly step of every query, and a table stored as a few large
-    row groups would tokenize in a few tasks. A large table has far more splits than
-    cores and is returned unchanged, with no shuffle; only a small one pays for moving
-    its rows. Column pruning and filters still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return table.repartition(tasks) if tasks else table
 
 
 def lines_by_base_name(doc_lines: DataFrame, path_col: str = "path",

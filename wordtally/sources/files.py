@@ -13,20 +13,23 @@ that the scan:
 * replaces ill-formed UTF-8 with U+FFFD.
 
 Large uncompressed files are split across tasks by Spark; a ``.gz`` file is read by one
-task, as gzip cannot be split. A folder of fewer splits than cores is spread over the
-cores before tokenizing.
+task, as gzip cannot be split.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import base_name, is_hidden_name, valid_text
-from wordtally.sources.corpus import spread
 
 BASE_NAME = "base_name"
 RELATIVE_PATH = "relative_path"
+# Longer than any file's age, so that a stream also reads files that land with an old
+# modification time. Spark's default drops those older than a week.
+_ANY_AGE = "36500d"
 
 
 def _decoded(uri: Column) -> Column:
@@ -42,6 +45,12 @@ def folder_uri_path(spark: SparkSession, folder: str) -> str:
     return fs.makeQualified(hadoop_path).toUri().getRawPath().rstrip("/") + "/"
 
 
+def _below(folder_prefix: str) -> Column:
+    """A line's encoded file path without scheme, authority and the folder's own path."""
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    return F.substring(path, len(folder_prefix) + 1, 1 << 30)
+
+
 def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
                document: str = BASE_NAME) -> DataFrame:
     """``(doc, line)``: one row per line of every readable file in ``folder``.
@@ -49,11 +58,15 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
     ``document`` is ``"base_name"`` (the default; same-named files in different
     subfolders are one document) or ``"relative_path"``.
     """
-    reader = spark.read.format("text")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    prefix = folder_uri_path(spark, folder) if document == RELATIVE_PATH else None
-    return spread(lines_of(reader.load(folder), document, prefix))
+    prefix = folder_uri_path(spark, folder)
+    # The recursive lookup keeps Spark from taking subfolders such as year=2026 for the
+    # partitions of a table, which would hide the files beside them. The filter on the file
+    # path drops other files before they are opened.
+    literal = re.sub(r"([{}\[\]*?\\])", r"\\\1", folder)
+    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(literal)
+    if not recursive:
+        raw = raw.where(~F.contains(_below(prefix), F.lit("/")))
+    return lines_of(raw, document, prefix)
 
 
 def stream_lines(spark: SparkSession, watch_path: str,
@@ -63,7 +76,7 @@ def stream_lines(spark: SparkSession, watch_path: str,
     ``watch_path`` may be a glob such as ``landing/*``: files directly inside every
     matching folder are read, each once, oldest first. Documents are base names.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return lines_of(reader.load(watch_path), BASE_NAME)
@@ -85,9 +98,7 @@ def lines_of(raw: DataFrame, document: str = BASE_NAME,
     elif document == RELATIVE_PATH:
         if folder_prefix is None:
             raise ValueError("relative paths need the folder's prefix")
-        # Drop the scheme and authority, then the folder's own path, before decoding.
-        uri_path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-        doc = _decoded(F.substring(uri_path, len(folder_prefix) + 1, 1 << 30))
+        doc = _decoded(_below(folder_prefix))
     else:
         raise ValueError(f"document must be {BASE_NAME!r} or {RELATIVE_PATH!r}, not {document!r}")
     return (

@@ -31,7 +31,7 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _check_target(spark: SparkSession, path: str, overwrite: bool) -> None:
+def check_target(spark: SparkSession, path: str, overwrite: bool) -> None:
     fs, hp = _fs_and_path(spark, path)
     if fs.exists(hp) and not overwrite:
         raise OutputExistsError(f"output path exists: {path}")
@@ -59,7 +59,7 @@ def _commit(spark: SparkSession, staged: str, path: str, overwrite: bool) -> Non
 
 
 def _write_result(df_writer_fn, spark: SparkSession, path: str, overwrite: bool) -> str:
-    _check_target(spark, path, overwrite)
+    check_target(spark, path, overwrite)
     staged = _staging_path(path)
     df_writer_fn(staged)
     _commit(spark, staged, path, overwrite)
@@ -82,7 +82,7 @@ def write_tsv(df: DataFrame, path: str, key_col: str = "word", value_col: str =
     then streams the sorted partitions into the file.
     """
     spark = df.sparkSession
-    _check_target(spark, path, overwrite)
+    check_target(spark, path, overwrite)
     out = df.select(tsv_lines(df, key_col, value_col).alias("value"), *(
         [c.alias(f"_o{i}") for i, c in enumerate(order_by)] if order_by else []))
     if order_by:
@@ -99,7 +99,12 @@ def write_tsv(df: DataFrame, path: str, key_col: str = "word", value_col: str =
 
 def read_tsv(spark: SparkSession, path: str, key_col: str = "word",
              value_col: str = "word_count") -> DataFrame:
-    """Read ``key<TAB>value`` lines back as ``(key STRING, value BIGINT)``."""
+    """Read ``key<TAB>value`` lines back as ``(key STRING, value BIGINT)``.
+
+    Spark's text reader drops a byte order mark at the start of a file. A key that begins with
+    U+FEFF and is the first of its part file is therefore read without it; store results that
+    may hold such keys with :func:`save_table`.
+    """
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(
         parts.getItem(0).alias(key_col), parts.getItem(1).cast("long").alias(value_col)

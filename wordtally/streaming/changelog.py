@@ -2,8 +2,7 @@
 
 A streaming aggregation in update mode emits, per micro-batch, only the keys whose value
 changed, with their new totals. :func:`changelog_writer` stores each batch's rows in a
-Parquet table partitioned by ``batch_id``, replacing that batch's partition with dynamic
-partition overwrite. When a batch runs again after a failure (Structured Streaming
+Parquet table partitioned by ``batch_id``, replacing that batch's partition. When a batch runs again after a failure (Structured Streaming
 replays a batch that was not committed to the checkpoint), its partition is rewritten,
 not appended to, so the table never holds a row twice.
 
@@ -23,14 +22,11 @@ BATCH_COL = "batch_id"
 
 
 def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
-    """Store ``batch`` as batch ``batch_id`` of the table, replacing it if stored."""
-    (
-        batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(table_path)
-    )
+    """Store ``batch`` as batch ``batch_id`` of the table, replacing it if stored.
+
+    A batch without rows is stored too, so the table can be read after it.
+    """
+    batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={int(batch_id)}")
 
 
 def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:

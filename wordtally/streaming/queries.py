@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtally.functions.text import distinct_token_array
 from wordtally.operators.ranking import DEFAULT_K, top_k
 from wordtally.operators.tokenize import tokenize
-from wordtally.operators.upsert import DEFAULT_BUCKETS, upsert_postings
+from wordtally.operators.upsert import current_postings, upsert_postings
 from wordtally.session import path_exists
 from wordtally.streaming.changelog import BATCH_COL, changelog_writer, latest_values, write_batch
 
@@ -86,10 +86,11 @@ def running_doc_frequency(spark: SparkSession, table_path: str) -> DataFrame:
 def _latest_batch_path(spark: SparkSession, table_path: str, before: int) -> str | None:
     if not path_exists(spark, table_path):
         return None
-    newest = (
-        spark.read.parquet(table_path).filter(F.col(BATCH_COL) < before)
-        .agg(F.max(BATCH_COL)).first()[0]
-    )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    stored = [int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COL}=")]
+    newest = max((b for b in stored if b < before), default=None)
     return None if newest is None else f"{table_path}/{BATCH_COL}={newest}"
 
 
@@ -182,8 +183,8 @@ def windowed_counts(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- document versions upserted into a stored index -----------------------------------------
 
 def stream_records_upsert(records: DataFrame, checkpoint_dir: str, index_path: str,
-                          buckets: int = DEFAULT_BUCKETS, id_col: str = "doc_id",
-                          version_col: str = "version", body_col: str = "body",
+                          id_col: str = "doc_id", version_col: str = "version",
+                          body_col: str = "body",
                           trigger: dict | None = None) -> StreamingQuery:
     """Upsert every micro-batch of document versions into the postings at ``index_path``.
 
@@ -191,7 +192,7 @@ def stream_records_upsert(records: DataFrame, checkpoint_dir: str, index_path: s
     nothing. An upsert is idempotent, so a replayed batch leaves the table as it was.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_postings(batch, index_path, buckets, id_col, version_col, body_col)
+        upsert_postings(batch, index_path, id_col, version_col, body_col)
 
     rows = records.select(id_col, version_col, body_col)
     return _start(rows, checkpoint_dir, upsert, trigger, output_mode="append")
@@ -201,8 +202,7 @@ def postings_doc_frequency(spark: SparkSession, index_path: str,
                            id_col: str = "doc_id") -> DataFrame:
     """``(word, doc_count)``: documents per word in the stored postings."""
     return (
-        spark.read.parquet(index_path)
-        .filter(F.col("word").isNotNull())
+        current_postings(spark, index_path, id_col)
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("doc_count"))
     )
