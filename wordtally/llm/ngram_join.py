@@ -164,9 +164,9 @@ def _shingles(heads: DataFrame, common: int) -> DataFrame:
 def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
     """The rows of ``shingles`` that other sets hold too and that are in a prefix.
 
-    ``in_a`` and ``in_b`` say under which order. Both orders begin with the shingles that only
+    ``in_a`` and ``in_b`` say under which order, ``a`` and ``b`` at which place. Both orders begin with the shingles that only
     one set holds. A set with too few common shingles was given exactly its prefix, which is
-    the same in both orders.
+    the same in both orders, and has place 0.
     """
     counts = shingles.groupBy("shingle").count().where("count > 1")
     mine = Window.partitionBy("id")
@@ -179,7 +179,9 @@ def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
             F.floor(F.log2("count")), F.xxhash64("shingle"))) + F.col("own"))
     )
     whole = F.col("counted") < limit
-    return (ranked.select("shingle", "id", "n", (whole | (F.col("a") <= limit)).alias("in_a"),
+    place = {c: F.when(whole, 0).otherwise(F.col(c)).alias(c) for c in ("a", "b")}
+    return (ranked.select("shingle", "id", "n", place["a"], place["b"],
+                          (whole | (F.col("a") <= limit)).alias("in_a"),
                           (whole | (F.col("b") <= limit)).alias("in_b"))
             .where("in_a OR in_b"))
 
@@ -248,11 +250,15 @@ def _texts_and_groups(postings: DataFrame, groups: DataFrame, percent: int) -> D
     texts = rows.withColumnRenamed("component", "own").join(main, "shingle").where("own <> main")
     overlap = F.least("shared", "most")
     union = F.col("n") + F.greatest("least_n", overlap) - overlap
+    # Against a set of known size, less of a set's beginning is its prefix.
+    other = F.greatest(F.col("least_n"), F.ceil(F.col("n") * percent / 100))
+    prefix = F.col("n") - F.ceil((F.col("n") + other) * percent / (100 + percent) - 1e-6) + 1
+    by_a = F.col("in_a") & F.col("any_a") & (F.col("a") <= prefix)
+    by_b = F.col("in_b") & F.col("any_b") & (F.col("b") <= prefix)
     return (texts.join(held, "shingle")
             .where("component <> own AND (component = main OR own < component)")
-            .where(overlap * 100 >= union * percent)
-            .groupBy("id", "component").agg(F.max(F.expr("in_a AND any_a")).alias("by_a"),
-                                            F.max(F.expr("in_b AND any_b")).alias("by_b"))
+            .where((overlap * 100 >= union * percent) & (by_a | by_b))
+            .groupBy("id", "component").agg(F.max(by_a).alias("by_a"), F.max(by_b).alias("by_b"))
             .where("by_a AND by_b").select("id", "component"))
 
 
