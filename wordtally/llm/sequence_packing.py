@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from wordtally.llm.tables import map_column
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 ITEMS_PER_TASK = 25_000
-KEPT_WORDS = 300_000
+KEPT_WORDS = 800_000
 # White space as the tokenizer's split pattern has it: Python's \\s without U+001C to U+001F.
 _CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
@@ -66,7 +67,7 @@ def tokenize(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
                         new = list(set(words))
                     for word, x in zip(new, tokenizer.encode_batch_fast(
                             new, add_special_tokens=False)):
-                        known[word] = np.array(x.ids, dtype="<u4").tobytes()
+                        known[word] = pack_ids(f"<{len(x.ids)}I", *x.ids)
                 out.append(b"".join(map(known.__getitem__, words)) + end)
             return [pa.array(out, type=pa.binary())]
 
