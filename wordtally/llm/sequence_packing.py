@@ -24,8 +24,10 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 ITEMS_PER_TASK = 25_000
 KEPT_WORDS = 800_000
-# White space as the tokenizer's split pattern has it: Python's \\s without U+001C to U+001F.
-_CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# White space as the tokenizer's split pattern has it: Python's \s without U+001C to U+001F.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+# Letters and digits up to white space or ASCII punctuation; else all up to white space.
+_CHUNKS = re.compile(rf"{_SPACE}*[^\W_]+(?=[\s!-/:-@\[-`{{-~]|$)|{_SPACE}*{_OTHER}+|{_SPACE}+")
 
 
 def default_tokenizer_path() -> str:
@@ -41,9 +43,10 @@ def tokenize(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
     empty text has the separator only. Special tokens written in a text are ordinary text. A
     column already named ``ids_col`` is replaced.
 
-    A byte-level tokenizer never merges across a change from other characters to white
-    space, so a text's ids are those of its words, each with the white space before it. A
-    task keeps the ids of the words it met lately and tokenizes only new ones.
+    The tokenizer never merges across a change from other characters to white space, or from
+    letters and digits to punctuation. So a text's ids are those of its words, each with the
+    white space before it. A task keeps the ids of the words it met lately and tokenizes only
+    new ones.
     """
     with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
         description = docs.sparkSession.sparkContext.broadcast(file.read())
