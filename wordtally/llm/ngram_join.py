@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
@@ -71,7 +71,8 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _prefix(n, percent: int):
     """Length of the prefix of a set of ``n``: all but the least possible overlap, plus 1."""
-    return n - (n * percent + 99) // 100 + 1
+    least = n * percent + 99
+    return n - (F.floor(least / 100) if isinstance(n, Column) else least // 100) + 1
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -118,7 +119,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     near = stored(map_column(near, "text", "n long, hashes binary", lambda: _whole_sets(words),
                              ["id"]).dropDuplicates(["id"]), "candidate-sets")
 
-    postings = stored(_with_bounds(postings, near, percent), "bounded-prefixes")
+    postings = stored(_with_bounds(postings, near, common, percent), "bounded-prefixes")
 
     links = stored(_verified(_typical_pairs(postings, percent), near, percent), "links")
     groups = connected_components(links)
@@ -164,13 +165,13 @@ def _shingles(heads: DataFrame, common: int) -> DataFrame:
 def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
     """The rows of ``shingles`` that other sets hold too and that are in a prefix.
 
-    ``in_a`` and ``in_b`` say under which order, ``a`` and ``b`` at which place. Both orders begin with the shingles that only
-    one set holds. A set with too few common shingles was given exactly its prefix, which is
-    the same in both orders, and has place 0.
+    ``in_a`` and ``in_b`` say under which order, ``a`` and ``b`` at which place. Both orders
+    begin with the shingles that only one set holds. A set with too few common shingles was
+    given exactly its prefix, which is the same in both orders, and has place 0.
     """
     counts = shingles.groupBy("shingle").count().where("count > 1")
     mine = Window.partitionBy("id")
-    limit = F.expr(f"n - (n * {percent} + 99) DIV 100 + 1")
+    limit = _prefix(F.col("n"), percent)
     ranked = (
         shingles.join(counts, "shingle")
         .withColumn("own", F.greatest("counted", limit) - F.count("*").over(mine))
@@ -186,11 +187,14 @@ def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
             .where("in_a OR in_b"))
 
 
-def _with_bounds(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_bounds(postings: DataFrame, sets: DataFrame, common: int, percent: int) -> DataFrame:
     """``postings`` with ``shared``: how many shingles of a set any other candidate holds.
 
     No overlap can be larger. Under both orders a set's own shingles come first, so this is
     the positional filter for all of them at once. Sets that can't link at all are left out.
+
+    A set's own shingles behind the counted ones can move to the front as well, since they match
+    nothing. That raises the places of the others, and fewer of them stay in the prefix.
     """
     def flat(batches):
         for batch in batches:
@@ -204,10 +208,16 @@ def _with_bounds(postings: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     alone = (sets.select("id", "hashes").mapInArrow(flat, "shingle long, id long")
              .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
-             .where("holders = 1").groupBy("id").agg(F.count("*").alias("alone")))
+             .where("holders = 1").groupBy("id").agg(F.count("*").alias("alone"),
+                                                     F.count_if(F.col("shingle") >= common).alias("moved")))
+    limit = _prefix(F.col("n"), percent)
+    place = {c: F.when(F.col(c) > 0, F.col(c) + F.coalesce("moved", F.lit(0))).otherwise(0)
+             for c in ("a", "b")}
     return (postings.join(alone, "id", "left")
-            .withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
-            .where(F.col("shared") * 100 >= F.col("n") * percent))
+            .withColumns({"shared": F.col("n") - F.coalesce("alone", F.lit(0)), **place})
+            .withColumns({f"in_{c}": F.col(f"in_{c}") & (F.col(c) <= limit) for c in place})
+            .where(F.col("shared") * 100 >= F.col("n") * percent)
+            .where("in_a OR in_b").drop("alone", "moved"))
 
 
 def _may_link(percent: int, n: str, shared: str, other_n: str, other_shared: str):
@@ -241,20 +251,25 @@ def _texts_and_groups(postings: DataFrame, groups: DataFrame, percent: int) -> D
     """
     rows = (postings.join(groups, "id", "left")
             .withColumn("component", F.coalesce("component", "id")))
+    part = percent / (100 + percent)  # of the summed sizes of two sets: their least overlap
+    spare = {c: F.min(F.when(F.col(f"in_{c}"), F.col(c) - F.col("n") * (1 - part)))
+             for c in ("a", "b")}
     held = rows.groupBy("shingle", "component").agg(
         F.count("*").alias("rows"), F.min("n").alias("least_n"), F.max("shared").alias("most"),
-        F.max("in_a").alias("any_a"), F.max("in_b").alias("any_b"))
+        spare["a"].alias("least_a"), spare["b"].alias("least_b"))
     main = (held.groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("main"),
                                         F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", F.col("main.component").alias("main")))
     texts = rows.withColumnRenamed("component", "own").join(main, "shingle").where("own <> main")
     overlap = F.least("shared", "most")
     union = F.col("n") + F.greatest("least_n", overlap) - overlap
-    # Against a set of known size, less of a set's beginning is its prefix.
+    # Against a set of known size, less of a set's beginning is its prefix. This holds for the
+    # text and for the member whose place leaves most to spare.
     other = F.greatest(F.col("least_n"), F.ceil(F.col("n") * percent / 100))
-    prefix = F.col("n") - F.ceil((F.col("n") + other) * percent / (100 + percent) - 1e-6) + 1
-    by_a = F.col("in_a") & F.col("any_a") & (F.col("a") <= prefix)
-    by_b = F.col("in_b") & F.col("any_b") & (F.col("b") <= prefix)
+    prefix = F.col("n") - F.ceil((F.col("n") + other) * part - 1e-6) + 1
+    by_a, by_b = (F.col(f"in_{c}") & (F.col(c) <= prefix)
+                  & F.coalesce(F.col(f"least_{c}") + F.col("n") * part <= 1 + 1e-6, F.lit(False))
+                  for c in ("a", "b"))
     return (texts.join(held, "shingle")
             .where("component <> own AND (component = main OR own < component)")
             .where((overlap * 100 >= union * percent) & (by_a | by_b))
