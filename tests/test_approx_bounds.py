@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from wordtally.operators.approx import approx_top_k
 from wordtally.plans import corpus_queries as cq
 
 TOK = (r"WITH tok AS (SELECT regexp_extract(path, '[^/]*$') AS doc, "
@@ -67,3 +69,18 @@ def test_top_k_by_occurrences(spark, exact):
     assert len(top) == min(100, len(occ))
     assert all(occ[w] >= c100 - slack and abs(n - occ[w]) <= slack for w, n in top.items())
     assert all(w in top for w, n in occ.items() if n > c100 + slack)
+
+
+def test_top_k_of_documents_with_thousands_of_words(spark):
+    """Document d of 200 holds the words 0 to 20 d, over two rows that repeat each other."""
+    words = F.transform(F.sequence(F.lit(0), F.col("id") * 20), lambda i: i.cast("string"))
+    half = spark.range(200).select(F.col("id").alias("doc"), F.array_join(words, " ").alias("text"))
+    top = {int(r["word"]): r["doc_count_est"] for r in approx_top_k(half.union(half), k=50).collect()}
+    assert len(top) == 50
+    assert all(abs(n - (200 - -(-word // 20))) <= 2 for word, n in top.items())
+    assert min(200 - -(-word // 20) for word in top) >= 197 - 2
+
+
+def test_top_k_of_nothing(spark):
+    empty = spark.createDataFrame([], "doc string, text string")
+    assert approx_top_k(empty).collect() == []

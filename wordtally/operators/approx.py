@@ -3,7 +3,8 @@
 * distinct counts: HyperLogLog++ (``approx_count_distinct``), one fixed-size sketch per
   task merged once;
 * per-word document counts: DataSketches HLL (``hll_sketch_agg``), which stays an exact
-  list for small sets and grows to a fixed-size sketch only for frequent words;
+  list for small sets and grows to a fixed-size sketch only for frequent words. The top k by
+  documents takes its candidates from these;
 * heavy hitters: a frequent-items sketch (``approx_top_k``), bounded by
   ``max_items`` entries per task whatever the vocabulary.
 """
@@ -13,17 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.operators.counts import word_doc_pairs
+from wordtally.operators.ranking import top_k
 from wordtally.operators.tokenize import tokenize
+from wordtally.session import scratch_path
+from wordtally.sources.sinks import load_table, save_table
 
 DEFAULT_RSD = 0.01
 DEFAULT_LG_K = 12
 DEFAULT_MAX_ITEMS = 10000
-# A frequent-items sketch over n items misses a count by at most about 3.5 n / max_items.
-# Counted over (word, doc) pairs, n is the documents times the distinct words of a
-# document, so the document ranking tracks more items to keep its error a small
-# fraction of the number of documents.
-DEFAULT_PAIR_MAX_ITEMS = 100000
+# Standard errors by which an estimate may be off before a word is missed as a candidate.
+SAFE_ERRORS = 6
 
 
 def approx_distinct_words(lines: DataFrame, doc_col: str = "doc", text_col: str = "text",
@@ -59,11 +59,24 @@ def approx_top_k_by_occurrences(lines: DataFrame, text_col: str = "text", k: int
 
 
 def approx_top_k(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text", k: int = 100,
-                 max_items: int = DEFAULT_PAIR_MAX_ITEMS) -> DataFrame:
-    """``(word, doc_count_est)``: the estimated k words in the most documents.
-
-    The sketch counts distinct ``(word, doc)`` pairs, so a word's count is its number of
-    documents; the final exact count per word is replaced by one sketch merge.
+                 lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """``(word, doc_count_est)``: the k words in the most documents.
+
+    Sketches estimate every word's documents. Only words whose estimate comes near the k-th
+    largest or exceeds it are then counted exactly, so ``(word, doc)`` pairs of all other words
+    are never shuffled. What stays uncertain is whether a word is missed: its estimate would
+    have to be off by more than ``SAFE_ERRORS`` standard errors. The estimates and the
+    candidates are stored in the shared checkpoint folder.
     """
-    return _heavy_hitters(word_doc_pairs(corpus, doc_col, text_col), "word", k, max_items,
-                          "doc_count_est")
+    spark = corpus.sparkSession
+    estimates = load_table(spark, save_table(approx_doc_frequency(corpus, doc_col, text_col, lg_k),
+                                             scratch_path(spark, "document-estimates")))
+    margin = min(0.5, SAFE_ERRORS * 1.04 / 2 ** (lg_k / 2))
+    cut = top_k(estimates, "doc_count_est", k).agg(F.min("doc_count_est")).scalar()
+    near = estimates.where(F.col("doc_count_est") >= cut * (1 - margin) / (1 + margin))
+    # Read back from files, the candidates have a size that Spark checks before it broadcasts.
+    candidates = load_table(spark, save_table(near.select("word"), scratch_path(spark, "candidates")))
+    pairs = (tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col, keep=[doc_col],
+                      distinct_per_row=True)
+             .join(candidates, "word", "left_semi").select("word", doc_col).distinct())
+    return top_k(pairs.groupBy("word").agg(F.count("*").alias("doc_count_est")), "doc_count_est", k)
