@@ -26,8 +26,10 @@ ITEMS_PER_TASK = 25_000
 KEPT_WORDS = 800_000
 # White space as the tokenizer's split pattern has it: Python's \s without U+001C to U+001F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-# Letters and digits up to white space or ASCII punctuation; else all up to white space.
-_CHUNKS = re.compile(rf"{_SPACE}*[^\W_]+(?=[\s!-/:-@\[-`{{-~]|$)|{_SPACE}*{_OTHER}+|{_SPACE}+")
+# Letters and digits up to white space or ASCII punctuation; else all up to white space. The
+# first branch only finds the most frequent words faster.
+_CHUNKS = re.compile(rf" [A-Za-z]++(?=[ ,.])|{_SPACE}*+[^\W_]++(?=[\s!-/:-@\[-`{{-~]|$)"
+                     rf"|{_SPACE}*{_OTHER}+|{_SPACE}+")
 
 
 def default_tokenizer_path() -> str:
@@ -64,7 +66,7 @@ def tokenize(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
             out = []
             for text in texts:
                 words = _CHUNKS.findall(text.as_py() or "")
-                if new := list({w for w in words if w not in known}):
+                if new := list(set(words).difference(known)):
                     if len(known) > KEPT_WORDS:
                         known.clear()
                         new = list(set(words))
