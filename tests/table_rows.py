@@ -33,7 +33,7 @@ def duck_rows(con, sql: str, columns=None) -> Counter:
     return Counter(tuple(normalize(row[i]) for i in idx) for row in rel.fetchall())
 
 
-def duck_connection(tables_dir: str, names=("doc_lines", "doc_records", "documents")):
+def duck_connection(tables_dir: str, names=("doc_lines", "doc_records", "documents", "benchmark")):
     import duckdb
 
     con = duckdb.connect()

@@ -34,6 +34,29 @@ def distinct_token_array(text: Column | str) -> Column:
     return F.array_distinct(token_array(text))
 
 
+def phrase_array(text: Column | str) -> Column:
+    """Array of the phrases of ``text``: every two neighbouring tokens, joined by one space."""
+    tokens = token_array(text)
+    pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
+def language_code(lang: Column | str) -> Column:
+    """The primary language of a tag, cleaned: ``EN``, `` en`` and ``en-US`` all give ``en``.
+
+    Null if nothing is left.
+    """
+    primary = F.btrim(F.regexp_extract(_col(lang), "^[^-_]*", 0), F.lit(" \t\n\r\f"))
+    return F.nullif(F.lower(primary), F.lit(""))
+
+
+def utc_month(time: Column | str) -> Column:
+    """The first day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+    return F.trunc(day, "month")
+
+
 def base_name(path: Column | str) -> Column:
     """The part of a ``/``-separated path after its last ``/`` (the whole path if none)."""
     return F.substring_index(_col(path), "/", -1)

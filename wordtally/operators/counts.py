@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import phrase_array
 from wordtally.operators.tokenize import tokenize
 
 
@@ -82,6 +83,25 @@ def doc_frequency(
     return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("doc_count"))
 
 
+def phrase_frequency(corpus: DataFrame, doc_col: str = "doc",
+                     text_col: str = "text") -> DataFrame:
+    """``(phrase, doc_count)``: the distinct documents holding each two-word phrase.
+
+    Phrases never span two rows.
+    """
+    phrases = corpus.filter(F.col(doc_col).isNotNull()).select(
+        doc_col, F.explode(F.array_distinct(phrase_array(text_col))).alias("phrase"))
+    return phrases.distinct().groupBy("phrase").agg(F.count(F.lit(1)).alias("doc_count"))
+
+
+def doc_frequency_by(corpus: DataFrame, group_col: str, doc_col: str = "doc",
+                     text_col: str = "text") -> DataFrame:
+    """``(group, word, doc_count)``: document frequencies within each value of ``group_col``."""
+    pairs = tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col,
+                     keep=[group_col, doc_col], distinct_per_row=True)
+    return pairs.distinct().groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("doc_count"))
+
+
 def word_stats(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
     """``(word, word_count, doc_count)`` from one pass over per-document counts."""
     per_doc = word_count_by_doc(corpus.filter(F.col(doc_col).isNotNull()), doc_col, text_col)

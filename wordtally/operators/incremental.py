@@ -1,9 +1,8 @@
 """Stored result tables kept up to date run by run.
 
-A stored table is a Parquet folder partitioned by ``run_id``: each run writes only its
-own partition, so repeating a run replaces its rows
-instead of adding them again, and a run that stopped part way is simply run again. The
-table's value is the sum of its runs, read back with a single aggregation. Merging word counts
+A stored table has one part per ``run_id`` (see :mod:`wordtally.sources.parts`), so repeating
+a run replaces its rows instead of adding them again, and a run that stopped part way is simply
+run again. The table's value is the sum of its runs, read back with a single aggregation. Merging word counts
 takes work in proportion to the new rows.
 
 Document frequencies cannot be added run by run (a document seen in two runs must count
@@ -14,43 +13,24 @@ stored pairs once.
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.session import checkpoint_root, path_exists
+from wordtally.session import checkpoint_root
+from wordtally.sources.parts import read_parts, save_part
 
 RUN_COL = "run_id"
 
 
-def write_run(df: DataFrame, table_path: str, run_id: str) -> None:
-    """Store ``df`` as run ``run_id`` of the table, replacing that run if it was stored.
-
-    A run without rows is stored too, so the table can be read after it.
-    """
-    df.write.mode("overwrite").parquet(f"{table_path}/{RUN_COL}={quote(run_id, safe='')}")
-
-
-def read_runs(spark: SparkSession, table_path: str, exclude_run: str | None = None) -> DataFrame | None:
-    """All stored runs (optionally without one of them), or None if nothing is stored."""
-    if not path_exists(spark, table_path):
-        return None
-    df = spark.read.parquet(table_path)
-    if exclude_run is not None:
-        df = df.filter(F.col(RUN_COL) != F.lit(exclude_run))
-    return df
-
-
 def merge_word_counts(counts: DataFrame, table_path: str, run_id: str) -> None:
     """Merge a run's ``(word, word_count)`` into the stored word counts."""
-    write_run(counts.select("word", "word_count"), table_path, run_id)
+    save_part(counts.select("word", "word_count"), table_path, RUN_COL, run_id)
 
 
 def stored_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """``(word, word_count)``: the stored counts with every run merged."""
     return (
-        spark.read.parquet(table_path)
+        read_parts(spark, table_path, RUN_COL)
         .groupBy("word")
         .agg(F.sum("word_count").cast("long").alias("word_count"))
     )
@@ -66,19 +46,20 @@ def merge_doc_pairs(pairs: DataFrame, pairs_path: str, freq_path: str, run_id: s
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
-    earlier = read_runs(spark, pairs_path, exclude_run=run_id)
+    earlier = read_parts(spark, pairs_path, RUN_COL, without=run_id)
     fresh = pairs.select("word", doc_col)
     if earlier is not None:
         fresh = fresh.join(earlier.select("word", doc_col), ["word", doc_col], "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    write_run(fresh, pairs_path, run_id)
-    write_run(fresh.groupBy("word").agg(F.count(F.lit(1)).alias("doc_count")), freq_path, run_id)
+    save_part(fresh, pairs_path, RUN_COL, run_id)
+    save_part(fresh.groupBy("word").agg(F.count(F.lit(1)).alias("doc_count")), freq_path,
+              RUN_COL, run_id)
 
 
 def stored_doc_frequency(spark: SparkSession, freq_path: str) -> DataFrame:
     """``(word, doc_count)``: the stored document frequencies with every run merged."""
     return (
-        spark.read.parquet(freq_path)
+        read_parts(spark, freq_path, RUN_COL)
         .groupBy("word")
         .agg(F.sum("doc_count").cast("long").alias("doc_count"))
     )

@@ -65,6 +65,30 @@ def top_k_per_group(counts: DataFrame, group_col: str, by: str = "doc_count",
     )
 
 
+def compare_months(counts: DataFrame, k: int = DEFAULT_K, month_col: str = "month",
+                   by: str = "doc_count", word_col: str = "word") -> DataFrame:
+    """``(month, word, doc_count, rank, previous_rank)``: each month's top k beside the last one's.
+
+    ``counts`` has one row per month (its first day) and word. Every month in it gets the words
+    of its own top k and of the top k of the calendar month before; a rank is null where the word
+    is not in that top, and the count is 0 where the month lacks the word. ``counts`` is stored
+    once in the shared checkpoint folder, as the tops and the counts of words that dropped out
+    both read it.
+    """
+    checkpoint_root(counts.sparkSession)
+    stored = counts.select(month_col, word_col, by).checkpoint(eager=True)
+    top = top_k_per_group(stored, month_col, by, k, word_col=word_col).drop(by)
+    before = top.select(F.add_months(month_col, 1).alias(month_col), word_col,
+                        F.col("rank").alias("previous_rank"))
+    before = before.join(top.select(month_col).distinct(), month_col, "left_semi")
+    return (
+        top.join(before, [month_col, word_col], "full")
+        .join(stored, [month_col, word_col], "left")
+        .select(month_col, word_col, F.coalesce(by, F.lit(0)).cast("long").alias(by), "rank",
+                "previous_rank")
+    )
+
+
 def top_k_with_ties(counts: DataFrame, by: str = "doc_count", k: int = DEFAULT_K,
                     word_col: str = "word") -> DataFrame:
     """Every row whose count is at least that of the k-th best row.

@@ -16,11 +16,20 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import base_name
-from wordtally.operators import approx, counts, incremental, index, ranking, upsert, versions
+from wordtally.functions.text import base_name, language_code, utc_month
+from wordtally.operators import (
+    approx,
+    counts,
+    incremental,
+    index,
+    ranking,
+    search,
+    upsert,
+    versions,
+)
 from wordtally.operators.tokenize import tokenize
 from wordtally.plans.jobs import run_word_count_table, top_words_from_lines, write_top_words
 from wordtally.session import scratch_path
@@ -167,6 +176,21 @@ def top_k_large(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.with_rank(top, "doc_count")
 
 
+def job_top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 two-word phrases in the most documents: ``phrase, doc_count, rank``."""
+    freq = counts.phrase_frequency(_lines(spark, tables_dir))
+    top = ranking.top_k(freq, "doc_count", 100, word_col="phrase")
+    return ranking.with_rank(top, "doc_count", word_col="phrase")
+
+
+def job_top_words_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's top 100 words beside the top of the month before, to see which entered,
+    rose, fell or dropped out: ``month, word, doc_count, rank, previous_rank``."""
+    lines = read_table(spark, tables_dir, "doc_lines").select(
+        base_name("path").alias("doc"), "text", utc_month("modified_at").alias("month"))
+    return ranking.compare_months(counts.doc_frequency_by(lines, "month"), 100)
+
+
 # ---- doc_lines: versions, replays and incremental runs -----------------------------------
 
 def word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,6 +249,13 @@ def index_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, path)
 
 
+def word_doc_pairs_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat inverted index stored in (word, doc) order, so that later jobs can merge it with
+    other sorted tables, and reloaded: ``word, doc``."""
+    pairs = word_doc_pairs(spark, tables_dir).orderBy("word", "doc")
+    return load_table(spark, save_table(pairs, scratch_path(spark, "sorted-pairs")))
+
+
 def doc_frequency_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequencies saved as Parquet and reloaded: ``word, doc_count``."""
     path = save_table(_doc_frequency(spark, tables_dir), scratch_path(spark, "doc-frequency"))
@@ -291,17 +322,38 @@ def job_top_words_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_k_per_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language as written, the 100 words in the most documents:
     ``lang, word, doc_count, rank``."""
-    records = read_table(spark, tables_dir, "doc_records").select("lang", "doc_id", "body")
-    pairs = (
-        tokenize(records.filter(F.col("doc_id").isNotNull()), "body", keep=["lang", "doc_id"],
-                 distinct_per_row=True)
-        .distinct()
-    )
-    freq = pairs.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("doc_count"))
+    return _top_per_lang(read_table(spark, tables_dir, "doc_records"), F.col("lang"))
+
+
+def top_k_per_lang_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, however its code is written, the 100 words in the most documents:
+    ``lang, word, doc_count, rank``."""
+    return _top_per_lang(read_table(spark, tables_dir, "doc_records"), language_code("lang"))
+
+
+def _top_per_lang(records: DataFrame, lang: Column) -> DataFrame:
+    freq = counts.doc_frequency_by(records.select(lang.alias("lang"), "doc_id", "body"),
+                                   "lang", "doc_id", "body")
     return ranking.top_k_per_group(freq, "lang", "doc_count", 100).select(
         "lang", "word", "doc_count", "rank")
 
 
+def job_doc_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten repeated words that set each document's newest version apart, stored as a table:
+    ``doc_id, rank, word, score``."""
+    records = read_table(spark, tables_dir, "doc_records").select("doc_id", "version", "body")
+    words = search.search_index(record_bodies(versions.latest_records(records)))
+    stored = load_table(spark, save_table(words, scratch_path(spark, "record-words")))
+    return load_table(spark, save_table(search.keywords(stored), scratch_path(spark, "keywords")))
+
+
+def job_index_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words each document version adds or removes, stored as a table that another job can
+    apply to a search index: ``doc_id, version, word, change``."""
+    changes = versions.word_changes(read_table(spark, tables_dir, "doc_records"))
+    return load_table(spark, save_table(changes, scratch_path(spark, "index-changes")))
+
+
 def records_latest_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over each document's newest version: ``word, word_count``."""
     records = read_table(spark, tables_dir, "doc_records").select("doc_id", "version", "body")
@@ -345,3 +397,11 @@ def tokens_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences per source value (null is one group): ``source, n_tokens``."""
     docs = read_table(spark, tables_dir, "documents").select("source", "text")
     return counts.token_count_by(docs, "source", "text")
+
+
+def job_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each text of ``benchmark``, from a stored word index:
+    ``item_id, rank, doc_id, score``."""
+    words = search.search_index(_documents(spark, tables_dir))
+    stored = load_table(spark, save_table(words, scratch_path(spark, "document-words")))
+    return search.search(stored, read_table(spark, tables_dir, "benchmark"))

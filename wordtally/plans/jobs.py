@@ -7,6 +7,8 @@
   can leave a reusable table behind: the inverted index (``via="index"``) or the
   document frequencies (``via="counts"``); all routes return the same rows.
 * :func:`run_word_count_table` -- word counts of any text column, stored as Parquet.
+* :func:`run_word_count_daily` -- word counts per day of dated input folders, kept in a table
+  where any day can be loaded again.
 
 Each job is one or two Spark actions; nothing is collected to the driver.
 """
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from wordtally.operators.counts import doc_frequency, word_count
 from wordtally.operators.index import inverted_index, posting_list_length
 from wordtally.operators.ranking import DEFAULT_K, top_k
-from wordtally.sources.files import BASE_NAME, read_lines
+from wordtally.operators.tokenize import tokenize
+from wordtally.sources.files import BASE_NAME, RELATIVE_PATH, read_lines
+from wordtally.sources.parts import read_parts, save_parts
 from wordtally.sources.sinks import check_target, load_table, save_table, write_tsv
 
 VIA_INDEX = "index"
 VIA_COUNTS = "counts"
+DAY_COL = "landed_on"
 
 
 def run_word_count(spark: SparkSession, input_dir: str, output_dir: str,
@@ -84,6 +89,34 @@ def run_word_count_table(corpus: DataFrame, table_path: str, text_col: str = "te
     return save_table(word_count(corpus, text_col), table_path, overwrite)
 
 
+def run_word_count_daily(spark: SparkSession, input_dir: str, table_path: str,
+                         days: list[str]) -> None:
+    """Count the words of each day's files and replace these days in the table.
+
+    The files of the day ``2026-01-31`` are those at any depth in ``landed_on=2026-01-31`` below
+    ``input_dir``. Files in folders with a name starting with ``_`` or ``.`` are skipped, as
+    are hidden files. All days are counted in one job that reads no other day's folder. Other
+    days in the table stay as they are, so days can be loaded in any order, together or again.
+    """
+    if not days:
+        return
+    lines = read_lines(spark, input_dir, recursive=True, document=RELATIVE_PATH,
+                       subfolders=[f"{DAY_COL}={day}" for day in sorted(set(days))])
+    day = F.regexp_extract("doc", f"^{DAY_COL}=([^/]*)/", 1)
+    visible = lines.where(~F.col("doc").rlike("(^|/)[_.]")).select(day.alias(DAY_COL), "line")
+    counts = (tokenize(visible, "line", keep=[DAY_COL]).groupBy(DAY_COL, "word")
+              .agg(F.count(F.lit(1)).alias("word_count")))
+    save_parts(counts, table_path, DAY_COL, sorted(set(days)))
+
+
+def daily_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(landed_on, word, word_count)``: the table kept by :func:`run_word_count_daily`."""
+    schema = f"word string, word_count long, {DAY_COL} date"
+    stored = read_parts(spark, table_path, DAY_COL, schema)
+    stored = spark.createDataFrame([], schema) if stored is None else stored
+    return stored.select(DAY_COL, "word", "word_count")
+
+
 def _need(table_path: str | None) -> str:
     if not table_path:
         raise ValueError("a table_path is needed to store the intermediate table")

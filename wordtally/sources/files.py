@@ -52,17 +52,19 @@ def _below(folder_prefix: str) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
-               document: str = BASE_NAME) -> DataFrame:
+               document: str = BASE_NAME, subfolders: list[str] | None = None) -> DataFrame:
     """``(doc, line)``: one row per line of every readable file in ``folder``.
 
     ``document`` is ``"base_name"`` (the default; same-named files in different
-    subfolders are one document) or ``"relative_path"``.
+    subfolders are one document) or ``"relative_path"``. With ``subfolders``, only these
+    folders below ``folder`` are listed and read.
     """
     prefix = folder_uri_path(spark, folder)
     # The recursive lookup keeps Spark from taking subfolders such as year=2026 for the
     # partitions of a table, which would hide the files beside them. The filter on the file
     # path drops other files before they are opened.
-    literal = re.sub(r"([{}\[\]*?\\])", r"\\\1", folder)
+    folders = [f"{folder.rstrip('/')}/{s}" for s in subfolders] if subfolders else [folder]
+    literal = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f) for f in folders]
     raw = spark.read.format("text").option("recursiveFileLookup", "true").load(literal)
     if not recursive:
         raw = raw.where(~F.contains(_below(prefix), F.lit("/")))

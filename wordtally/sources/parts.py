@@ -1,0 +1,93 @@
+"""Stored tables made of parts, each of which can be loaded again on its own.
+
+A part is everything stored under one value of a key: a run, a micro-batch or a day. Every load
+of a part is a new folder, ``<table>/<key>=<value>/load=<n>``, renamed into place once it is
+complete, and readers take the newest load of each part. So loading a part again replaces
+exactly its rows, a load that stopped part way changes nothing, and no stored file is deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+LOAD_COL = "load"
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _loads(spark: SparkSession, table_path: str, key: str) -> dict[str, tuple[int, str]]:
+    """The newest load of every part by its value: its number and its folder."""
+    literal = re.sub(r"([{}\[\]*?\\])", r"\\\1", table_path.rstrip("/"))
+    pattern = _path(spark, f"{literal}/{key}=*/{LOAD_COL}=*")
+    newest: dict[str, tuple[int, str]] = {}
+    for status in _file_system(spark, table_path).globStatus(pattern) or []:
+        folder = status.getPath()
+        value = unquote(folder.getParent().getName().partition("=")[2])
+        number = int(folder.getName().partition("=")[2])
+        newest[value] = max(newest.get(value, (-1, "")), (number, folder.toString()))
+    return newest
+
+
+def newest_parts(spark: SparkSession, table_path: str, key: str) -> dict[str, str]:
+    """The folder with the current rows of every stored part, by the part's value."""
+    return {value: folder for value, (_, folder) in _loads(spark, table_path, key).items()}
+
+
+def _place(spark: SparkSession, staged: str | None, part: str, number: int) -> str:
+    files, target = _file_system(spark, part), f"{part}/{LOAD_COL}={number}"
+    files.mkdirs(_path(spark, part))
+    done = (files.rename(_path(spark, staged), _path(spark, target)) if staged
+            else files.mkdirs(_path(spark, target)))
+    if not done:
+        raise OSError(f"could not move a load into place: {target}")
+    return target
+
+
+def save_part(rows: DataFrame, table_path: str, key: str, value: str) -> str:
+    """Store ``rows`` as the part ``value``, in place of its earlier rows; returns the folder."""
+    spark, table = rows.sparkSession, table_path.rstrip("/")
+    staged = f"{table}/_staging-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    number = _loads(spark, table, key).get(value, (-1, ""))[0] + 1
+    return _place(spark, staged, f"{table}/{key}={quote(value, safe='')}", number)
+
+
+def save_parts(rows: DataFrame, table_path: str, key: str, values: Iterable[str]) -> None:
+    """Store many parts in one job: ``rows`` holds the column ``key`` with values in ``values``.
+
+    Every part in ``values`` is replaced, one after the other; those without rows become empty.
+    Written as text, values must be plain, such as dates or numbers.
+    """
+    spark, table = rows.sparkSession, table_path.rstrip("/")
+    staged = f"{table}/_staging-{uuid.uuid4().hex}"
+    rows.write.partitionBy(key).parquet(staged)
+    files, loads = _file_system(spark, table), _loads(spark, table, key)
+    for value in values:
+        source = f"{staged}/{key}={value}"
+        filled = files.exists(_path(spark, source))
+        _place(spark, source if filled else None, f"{table}/{key}={value}",
+               loads.get(value, (-1, ""))[0] + 1)
+
+
+def read_parts(spark: SparkSession, table_path: str, key: str, schema: str | None = None,
+               without: str | None = None) -> DataFrame | None:
+    """The current rows of every part, with the column ``key``; None if no part is stored.
+
+    ``schema`` (with ``key``) is needed if all parts may be empty. The part ``without`` is left out.
+    """
+    folders = [f for value, f in newest_parts(spark, table_path, key).items() if value != without]
+    if not folders:
+        return None
+    reader = spark.read.option("basePath", table_path)
+    return (reader.schema(schema) if schema else reader).parquet(*folders).drop(LOAD_COL)

@@ -1,10 +1,10 @@
 """Exactly-once result tables for streaming queries.
 
 A streaming aggregation in update mode emits, per micro-batch, only the keys whose value
-changed, with their new totals. :func:`changelog_writer` stores each batch's rows in a
-Parquet table partitioned by ``batch_id``, replacing that batch's partition. When a batch runs again after a failure (Structured Streaming
-replays a batch that was not committed to the checkpoint), its partition is rewritten,
-not appended to, so the table never holds a row twice.
+changed, with their new totals. :func:`changelog_writer` stores each batch's rows as the part
+``batch_id`` of a table (see :mod:`wordtally.sources.parts`). When a batch runs again after a
+failure (Structured Streaming replays a batch that was not committed to the checkpoint), its
+rows are replaced, so the table never holds a row twice.
 
 :func:`latest_values` reads the table's current value: per key, the row of the highest
 batch id. That is one aggregation with a partial step in every task, keyed by the
@@ -18,15 +18,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.sources.parts import read_parts, save_part
+
 BATCH_COL = "batch_id"
 
 
-def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
-    """Store ``batch`` as batch ``batch_id`` of the table, replacing it if stored.
+def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> str:
+    """Store ``batch`` as batch ``batch_id`` of the table, replacing it; returns its folder.
 
     A batch without rows is stored too, so the table can be read after it.
     """
-    batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={int(batch_id)}")
+    return save_part(batch, table_path, BATCH_COL, str(int(batch_id)))
 
 
 def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
@@ -41,7 +43,7 @@ def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
 def latest_values(spark: SparkSession, table_path: str, keys: Sequence[str],
                   values: Sequence[str]) -> DataFrame:
     """``(*keys, *values)``: per key, the values written by the latest batch."""
-    stored = spark.read.parquet(table_path)
+    stored = read_parts(spark, table_path, BATCH_COL)
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL))
     return stored.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
 

@@ -24,7 +24,7 @@ from wordtally.functions.text import distinct_token_array
 from wordtally.operators.ranking import DEFAULT_K, top_k
 from wordtally.operators.tokenize import tokenize
 from wordtally.operators.upsert import current_postings, upsert_postings
-from wordtally.session import path_exists
+from wordtally.sources.parts import newest_parts
 from wordtally.streaming.changelog import BATCH_COL, changelog_writer, latest_values, write_batch
 
 
@@ -84,14 +84,9 @@ def running_doc_frequency(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- continuously published top-k -------------------------------------------------------
 
 def _latest_batch_path(spark: SparkSession, table_path: str, before: int) -> str | None:
-    if not path_exists(spark, table_path):
-        return None
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in files.listStatus(folder)]
-    stored = [int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COL}=")]
+    stored = {int(b): path for b, path in newest_parts(spark, table_path, BATCH_COL).items()}
     newest = max((b for b in stored if b < before), default=None)
-    return None if newest is None else f"{table_path}/{BATCH_COL}={newest}"
+    return None if newest is None else stored[newest]
 
 
 def stream_top_k(lines: DataFrame, checkpoint_dir: str, counts_path: str, top_path: str,
@@ -108,11 +103,8 @@ def stream_top_k(lines: DataFrame, checkpoint_dir: str, counts_path: str, top_pa
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, counts_path, batch_id)
-        changed_path = f"{counts_path}/{BATCH_COL}={batch_id}"
-        if not path_exists(spark, changed_path):
-            return
-        candidates = spark.read.parquet(changed_path).select("word", "doc_count")
+        changed = write_batch(batch, counts_path, batch_id)
+        candidates = spark.read.parquet(changed).select("word", "doc_count")
         previous = _latest_batch_path(spark, top_path, batch_id)
         if previous is not None:
             candidates = candidates.unionByName(
