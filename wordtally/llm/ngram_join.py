@@ -247,7 +247,8 @@ def _texts_and_groups(postings: DataFrame, groups: DataFrame, percent: int) -> D
     """``(id, component)``: texts to compare with the members of another group.
 
     They pass the filters, under both orders, for the best that a member could have. Where
-    most holders of a shingle are in one group, the others are compared with it.
+    most holders of a shingle are in one group, the others are compared with it. So two texts
+    can pass one order as text and group, and the other order the other way round.
     """
     rows = (postings.join(groups, "id", "left")
             .withColumn("component", F.coalesce("component", "id")))
@@ -270,11 +271,16 @@ def _texts_and_groups(postings: DataFrame, groups: DataFrame, percent: int) -> D
     by_a, by_b = (F.col(f"in_{c}") & (F.col(c) <= prefix)
                   & F.coalesce(F.col(f"least_{c}") + F.col("n") * part <= 1 + 1e-6, F.lit(False))
                   for c in ("a", "b"))
-    return (texts.join(held, "shingle")
-            .where("component <> own AND (component = main OR own < component)")
-            .where((overlap * 100 >= union * percent) & (by_a | by_b))
-            .groupBy("id", "component").agg(F.max(by_a).alias("by_a"), F.max(by_b).alias("by_b"))
-            .where("by_a AND by_b").select("id", "component"))
+    seen = stored(texts.join(held, "shingle")
+                  .where("component <> own AND (component = main OR own < component)")
+                  .where((overlap * 100 >= union * percent) & (by_a | by_b))
+                  .groupBy("id", "own", "component")
+                  .agg(F.max(by_a).alias("by_a"), F.max(by_b).alias("by_b")), "texts-by-order")
+    back = seen.where("by_b").select(F.col("component").alias("own"),
+                                     F.col("own").alias("component")).distinct()
+    crossed = seen.where("by_a AND NOT by_b").join(back, ["own", "component"], "left_semi")
+    return seen.where("by_a AND by_b").select("id", "component").union(
+        crossed.select("id", "component"))
 
 
 def _links_to_groups(wanted: DataFrame, groups: DataFrame, sets: DataFrame,
