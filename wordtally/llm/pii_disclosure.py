@@ -28,6 +28,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Stands before the pattern of a word and keeps it from matching the name in a placeholder.
+PLACEHOLDER = rf"(?!(?<=\[)(?:{'|'.join(PATTERNS).upper()})\])"
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.99
 SURROUNDINGS = 3
 NEAR_CHARS = 80
@@ -188,18 +190,16 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and revealing words taken out of ``text_col``.
 
-    An entity becomes the name of its kind, such as ``[EMAIL]``. A revealing word becomes
-    ``[TERM]`` or goes. Null texts stay null; all other columns stay as they are.
+    An entity becomes the name of its kind, such as ``[EMAIL]``. A revealing word outside of
+    entities becomes ``[TERM]`` or goes. Entities go first, as one that lost a word would not be
+    found. Null texts stay null; all other columns stay as they are.
     """
     entities = stored(find_entities(docs, id_col, text_col), "entities")
     terms = stored(revealing_terms(docs, entities, text_col), "revealing-terms")
     hits = stored(term_hits(docs, terms, id_col, text_col), "term-hits").toDF(
         "__id", "__terms", "__removed")
     text = F.col(text_col)
-    general = F.regexp_replace(F.regexp_replace(text, F.col("__removed"), F.lit("")),
-                               F.col("__terms"), F.lit("[TERM]"))
     out = docs.join(hits, docs[id_col] == F.col("__id"), "left")
-    out = out.withColumn(text_col, F.when(F.col("__id").isNull(), text).otherwise(general))
     for kind, pattern in PATTERNS.items():
         hidden = F.array_join(F.transform(matches(text, pattern), lambda m: F.concat(
             m["gap"], F.when(is_personal(F.lit(kind), m["value"]), F.lit(f"[{kind.upper()}]"))
@@ -207,4 +207,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         rest = F.element_at(F.split(text, pattern, -1), -1)
         out = out.withColumn(text_col, F.when(_may_hold(text, kind), F.concat(hidden, rest))
                              .otherwise(text))
+    removed, general = (F.concat(F.lit(PLACEHOLDER), F.col(c)) for c in ("__removed", "__terms"))
+    told = F.regexp_replace(F.regexp_replace(text, removed, F.lit("")), general, F.lit("[TERM]"))
+    out = out.withColumn(text_col, F.when(F.col("__id").isNull(), text).otherwise(told))
     return out.select(*docs.columns)
