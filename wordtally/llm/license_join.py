@@ -1,7 +1,7 @@
 """License notices found by an exact set-similarity join with license templates.
 
 A text block (a line) matches a template if it holds at least a given share of the template's
-words. The template words are ordered by their frequency in the whole corpus, rarest first. A
+words, and all that name the license. The template words are ordered by their frequency in the whole corpus, rarest first. A
 match then needs one of the first few words of the template (prefix filter), enough
 template words in all (length filter), and enough of them after the common word on both sides
 (positional filter). Only candidates that pass are compared. All steps are DataFrame
@@ -24,22 +24,22 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Public license notices: label, text.
+# Public license notices: label, text, and the words that name the license, if any do.
 TEMPLATES = (
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
+            "software and associated documentation files", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "general public"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License"),
+            "terms of the GNU General Public License", "general public"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+            "permitted provided that the following conditions are met", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International "
-              "License"),
+              "License", "creative commons attribution"),
 )
 
 
@@ -53,7 +53,7 @@ def word_set(text: str) -> set[str]:
 
 
 def template_words(templates=TEMPLATES) -> list[str]:
-    return sorted(set().union(*(word_set(text) for _, text in templates)))
+    return sorted(set().union(*(word_set(text) for _, text, _ in templates)))
 
 
 def rarest_first(docs: DataFrame, vocabulary: list[str], text_col: str = "text") -> list[str]:
@@ -77,14 +77,15 @@ def matching_blocks(docs: DataFrame, order: list[str], templates=TEMPLATES,
     spark = docs.sparkSession
     place = {word: i for i, word in enumerate(order)}
     prefixes, sets = [], []
-    for number, (label, text) in enumerate(templates):
+    for number, (label, text, names) in enumerate(templates):
         own = sorted(word_set(text), key=place.__getitem__)
         need = math.ceil(containment * len(own))
-        sets.append((number, label, own, need))
+        sets.append((number, label, own, names.split(), need))
         prefixes += [(word, number, len(own) - i, need)
                      for i, word in enumerate(own[:len(own) - need + 1])]
     prefix = spark.createDataFrame(prefixes, "word string, template int, after int, need int")
-    wanted = spark.createDataFrame(sets, "template int, label string, own array<string>, need int")
+    wanted = spark.createDataFrame(
+        sets, "template int, label string, own array<string>, names array<string>, need int")
 
     blocks = docs.select(F.col(id_col).alias("id"),
                          F.posexplode(F.split(F.lower(text_col), "\n")).alias("block", "line"))
@@ -99,7 +100,8 @@ def matching_blocks(docs: DataFrame, order: list[str], templates=TEMPLATES,
         .select("id", "block", "held", "template")
     )
     common = F.size(F.array_intersect("own", "held"))
-    return (candidates.join(F.broadcast(wanted), "template").where(common >= F.col("need"))
+    return (candidates.join(F.broadcast(wanted), "template")
+            .where((common >= F.col("need")) & (F.size(F.array_except("names", "held")) == 0))
             .select("id", "block", "label", "template",
                     (common / F.size("own")).alias("containment")).distinct()
             .withColumnRenamed("id", id_col))
@@ -135,7 +137,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates=
     empty texts have no words. Ids must be unique; a null id gets no template labels.
     """
     order = rarest_first(docs, template_words(templates), text_col)
-    prefix = sorted({word for _, text in templates for word in sorted(
+    prefix = sorted({word for _, text, _ in templates for word in sorted(
         word_set(text), key=order.index)[:len(word_set(text)) - math.ceil(
             containment * len(word_set(text))) + 1]} | {p.split()[-1] for p in phrases})
     text = F.coalesce(F.col(text_col), F.lit(""))
