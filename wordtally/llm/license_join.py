@@ -154,11 +154,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates=
         F.struct(F.lit(label).alias("label"),
                  phrase_places(F.col("plain"), F.col("n_words"), phrase).alias("at"))
         for phrase, label in phrases.items()]), lambda p: p["at"].isNotNull()).alias("found"))
-    # Templates of one family share most words: the best match names the block's license.
     matches = (matching_blocks(counted.where("text IS NOT NULL"), order, templates, containment,
                                "id", "text")
-               .groupBy("id", "block").agg(F.max(F.struct("containment", "label")).alias("best"))
-               .select("id", "best.*")
                .groupBy("id").agg(F.collect_set("label").alias("more"),
                                   F.max("containment").alias("containment")))
     base = F.array_sort(F.array_distinct(F.transform("found", lambda p: p["label"])))
