@@ -1,11 +1,11 @@
 """License notices found by an exact set-similarity join with license templates.
 
-A text block (a line) matches a template if it holds at least a given share of the template's
-words, and all that name the license. The template words are ordered by their frequency in the whole corpus, rarest first. A
-match then needs one of the first few words of the template (prefix filter), enough
-template words in all (length filter), and enough of them after the common word on both sides
-(positional filter). Only candidates that pass are compared. All steps are DataFrame
-expressions.
+A text block matches a template if it holds at least a given share of the template's words, and
+all that name the license. Blocks are overlapping windows of words, sized by the template, and
+run across line breaks. The template words are ordered by their frequency in the whole corpus,
+rarest first. A match then needs one of the first few words of the template (prefix filter), or
+the rarest word of the license's name. Only blocks around such words are compared. All steps are
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wordtally.llm.tables import stored
 
 CONTAINMENT = 0.8
+SPREAD = 1.5  # the length of a block, in lengths of its template
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -66,44 +67,63 @@ def rarest_first(docs: DataFrame, vocabulary: list[str], text_col: str = "text")
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
+def telling_words(template: tuple[str, str, str], order: list[str],
+                  containment: float = CONTAINMENT) -> list[str]:
+    """Rare words of a template; every block that matches it holds one of them."""
+    _, text, names = template
+    if names:
+        return [min(names.split(), key=order.index)]
+    own = sorted(word_set(text), key=order.index)
+    return own[:len(own) - math.ceil(containment * len(own)) + 1]
+
+
 def matching_blocks(docs: DataFrame, order: list[str], templates=TEMPLATES,
                     containment: float = CONTAINMENT, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``(id, block, label, template, containment)`` for every line that matches a template.
+    """``(id, label, template, containment)`` for every template that a text matches.
 
-    ``block`` counts the lines of a text from 0, ``template`` the templates. ``order`` holds
-    the template words, rarest first. Null and empty texts have no matches.
+    ``template`` counts the templates from 0. ``order`` holds the template words, rarest first.
+    Null and empty texts have no matches.
     """
     spark = docs.sparkSession
-    place = {word: i for i, word in enumerate(order)}
-    prefixes, sets = [], []
-    for number, (label, text, names) in enumerate(templates):
-        own = sorted(word_set(text), key=place.__getitem__)
-        need = math.ceil(containment * len(own))
-        sets.append((number, label, own, names.split(), need))
-        prefixes += [(word, number, len(own) - i, need)
-                     for i, word in enumerate(own[:len(own) - need + 1])]
-    prefix = spark.createDataFrame(prefixes, "word string, template int, after int, need int")
-    wanted = spark.createDataFrame(
-        sets, "template int, label string, own array<string>, names array<string>, need int")
-
-    blocks = docs.select(F.col(id_col).alias("id"),
-                         F.posexplode(F.split(F.lower(text_col), "\n")).alias("block", "line"))
-    ordered = blocks.select("id", "block", F.array_intersect(
-        F.array(*map(F.lit, order)), words(F.col("line"))).alias("held"))
-    least = min(need for *_, need in sets)
-    candidates = (
-        ordered.where(F.size("held") >= least)
-        .select("id", "block", "held", F.posexplode("held").alias("at", "word"))
-        .join(F.broadcast(prefix), "word")  # as long as the templates
-        .where(F.least(F.col("after"), F.size("held") - F.col("at")) >= F.col("need"))
-        .select("id", "block", "held", "template")
-    )
-    common = F.size(F.array_intersect("own", "held"))
-    return (candidates.join(F.broadcast(wanted), "template")
-            .where((common >= F.col("need")) & (F.size(F.array_except("names", "held")) == 0))
-            .select("id", "block", "label", "template",
-                    (common / F.size("own")).alias("containment")).distinct()
+    tellings, sets = [], []
+    for number, template in enumerate(templates):
+        label, text, names = template
+        own = sorted(word_set(text))
+        length = math.ceil(SPREAD * len(re.findall(WORD, text)))
+        sets.append((number, label, own, names.split(), math.ceil(containment * len(own)), length))
+        tellings += [(word, number) for word in telling_words(template, order, containment)]
+    telling = spark.createDataFrame(tellings, "word string, template int")
+    wanted = spark.createDataFrame(sets, "template int, label string, own array<string>, "
+                                         "names array<string>, need int, length int")
+
+    # Around each telling word, all words that a block with it can have.
+    longest = max(length for *_, length in sets)
+    places = F.filter(F.transform("words", lambda word, i: F.when(
+        word.isin(sorted({word for word, _ in tellings})), i)), lambda i: i.isNotNull())
+
+    def around(i):
+        before = F.least(i, F.lit(longest - 1))
+        return F.struct(F.get("words", i).alias("word"), before.alias("before"),
+                        F.slice("words", i - before + 1, before + longest).alias("near"))
+
+    found = (docs.select(F.col(id_col).alias("id"), words(F.lower(text_col)).alias("words"))
+             .select("id", F.explode(F.transform(places, around)).alias("at")).select("id", "at.*")
+             .join(F.broadcast(telling), "word")  # both are as long as the templates
+             .join(F.broadcast(wanted), "template"))
+    before = F.least(F.col("before"), F.col("length") - 1)
+    found = found.withColumn("near", F.slice("near", F.col("before") - before + 1,
+                                             before + F.col("length")))
+
+    def common(block):
+        return F.when(F.size(F.array_except("names", block)) == 0,
+                      F.size(F.array_intersect("own", block))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("length") + 1, F.lit(1)))
+    most = F.array_max(F.transform(starts, lambda i: common(F.slice("near", i, F.col("length")))))
+    return (found.where(common(F.col("near")) >= F.col("need")).withColumn("most", most)
+            .where("most >= need").groupBy("id", "label", "template")
+            .agg(F.max(F.col("most") / F.size("own")).alias("containment"))
             .withColumnRenamed("id", id_col))
 
 
@@ -137,14 +157,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates=
     empty texts have no words. Ids must be unique; a null id gets no template labels.
     """
     order = rarest_first(docs, template_words(templates), text_col)
-    prefix = sorted({word for _, text, _ in templates for word in sorted(
-        word_set(text), key=order.index)[:len(word_set(text)) - math.ceil(
-            containment * len(word_set(text))) + 1]} | {p.split()[-1] for p in phrases})
+    rare = sorted({word for template in templates
+                   for word in telling_words(template, order, containment)}
+                  | {phrase.split()[-1] for phrase in phrases})
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.col(id_col).alias("id"), text.alias("text"),
                         words(F.lower(text)).alias("words"))
     # Only texts with a telling word are looked at again.
-    telling = F.arrays_overlap("words", F.array(*map(F.lit, prefix)))
+    telling = F.arrays_overlap("words", F.array(*map(F.lit, rare)))
     counted = stored(split.select("id", F.size("words").cast("long").alias("n_words"),
                                   F.when(telling, F.col("text")).alias("text")), "license-texts")
 
