@@ -6,7 +6,7 @@ from the whole corpus: the share of the entity's information that the word carri
 
     disclosure = 1 - log(n(word) / n(word, entity)) / log(N / n(entity)),
 
-where n counts documents or, for words beside an entity, distinct surroundings, so that
+where n counts distinct texts or, for words beside an entity, distinct surroundings, so that
 copies of one text are no evidence. It is 1 for a word that only ever occurs with the
 entity. Words above a threshold are generalised, and those above a second one removed. All
 steps are DataFrame expressions.
@@ -117,8 +117,12 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text"
     """``(term, disclosure)`` for lower-case words that reveal an entity.
 
     A word needs at least ``surroundings`` different surroundings with the same entity.
-    Counts cover every document.
+    Counts cover every distinct text.
     """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    held = stored(docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
+                  .dropDuplicates(["key"]).select("key", terms.alias("terms")), "terms-of-texts")
     mentions = entities.where("kind IS NOT NULL").select(
         F.xxhash64("kind", "value").alias("entity"), F.xxhash64("near").alias("place"),
         F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(TERM), F.lit(0))).alias("terms"))
@@ -128,10 +132,9 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text"
               .select("entity", "of_entity", F.explode("terms").alias("term"))
               .groupBy("entity", "of_entity", "term").agg(F.count("*").alias("together"))
               .where(F.col("together") >= surroundings))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0)))
-    overall = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(
+    overall = held.select(F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("overall"))
-    everything = docs.agg(F.count("*").alias("documents"))
+    everything = held.agg(F.count("*").alias("documents"))
     spare = F.log(F.greatest(F.col("overall") / F.col("together"), F.lit(1.0)))
     share = 1 - spare / F.log(F.greatest(F.col("documents") / F.col("of_entity"), F.lit(1.001)))
     return (beside.join(overall, "term").join(F.broadcast(everything))  # one row
