@@ -1,13 +1,12 @@
 """Personal data, and the words that give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. A word
-near an entity can reveal it even where the entity itself is hidden. How strongly is estimated
+in the same text can reveal an entity even where that is hidden. How strongly is estimated
 from the whole corpus: the share of the entity's information that the word carries,
 
     disclosure = 1 - log(n(word) / n(word, entity)) / log(N / n(entity)),
 
-where n counts distinct texts or, for words beside an entity, distinct surroundings, so that
-copies of one text are no evidence. It is 1 for a word that only ever occurs with the
+where n counts distinct texts, so that copies of one text are no evidence. It is 1 for a word that only ever occurs with the
 entity. Words above a threshold are generalised, and those above a second one removed. All
 steps are DataFrame expressions.
 """
@@ -31,8 +30,7 @@ PATTERNS = {
 # Stands before the pattern of a word and keeps it from matching the name in a placeholder.
 PLACEHOLDER = rf"(?!(?<=\[)(?:{'|'.join(PATTERNS).upper()})\])"
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.99
-SURROUNDINGS = 3
-NEAR_CHARS = 80
+LEAST_TEXTS = 3
 TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{2,39}(?![\p{L}\p{N}])"
 
 
@@ -71,67 +69,74 @@ def _may_hold(text: Column, kind: str) -> Column:
 
 
 def matches(text: Column, pattern: Column | str) -> Column:
-    """``array<struct<gap, value, next>>``: each match, what stands before it and after it."""
+    """``array<struct<gap, value>>``: each match, and what stands before it."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, pattern, F.lit(0))
-    rows = F.arrays_zip(gaps.alias("gap"), values.alias("value"),
-                        F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"))
+    rows = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
     return F.slice(rows, F.lit(1), F.size(values))
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(row, id, kind, start, end, value, near)``: the personal data of every whole text.
+    """``(row, id, key, kind, start, end, value)``: the personal data of every whole text.
 
-    Places count code points, the end exclusive. Matches of one kind never overlap. ``near`` is
-    the text around a match. Documents without matches have one row with a null kind, and null
+    Places count code points, the end exclusive. Matches of one kind never overlap. ``key`` is
+    a hash of the text. Documents without matches have one row with a null kind, and null
     texts are empty ones. ``row`` tells documents apart whose ids are equal or null.
     """
     text = F.col("text")
 
     def found(kind):
-        near = F.lit(NEAR_CHARS)
         return F.when(_may_hold(text, kind), F.transform(matches(text, PATTERNS[kind]), lambda m, i:
             F.struct(F.lit(kind).alias("kind"), i.alias("i"), F.length(m["gap"]).alias("gap"),
-                     m["value"].alias("value"),
-                     F.concat_ws(" ", F.right(m["gap"], near), F.left(m["next"], near)).alias("near"))))
+                     m["value"].alias("value"))))
 
-    nothing = F.array().cast("array<struct<kind:string,i:int,gap:int,value:string,near:string>>")
+    nothing = F.array().cast("array<struct<kind:string,i:int,gap:int,value:string>>")
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-            .select("row", "id", F.explode_outer(F.concat(
+            .select("row", "id", F.xxhash64("text").alias("key"), F.explode_outer(F.concat(
                 *[F.coalesce(found(kind), nothing) for kind in PATTERNS])).alias("m"))
-            .select("row", "id", "m.*"))
+            .select("row", "id", "key", "m.*"))
     end = F.sum(F.col("gap") + F.length("value")).over(
         Window.partitionBy("row", "kind").orderBy("i"))
     placed = rows.withColumn("end", end.cast("int"))
     personal = F.coalesce(is_personal(F.col("kind"), F.col("value")), F.lit(False))
-    return placed.select("row", "id", *[F.when(personal, c).alias(name) for name, c in (
+    return placed.select("row", "id", "key", *[F.when(personal, c).alias(name) for name, c in (
         ("kind", F.col("kind")), ("start", F.col("end") - F.length("value")), ("end", F.col("end")),
-        ("value", F.col("value")), ("near", F.col("near")))])
+        ("value", F.col("value")))])
 
 
 def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text",
                     least: float = GENERALISE_FROM,
-                    surroundings: int = SURROUNDINGS) -> DataFrame:
+                    least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``(term, disclosure)`` for lower-case words that reveal an entity.
 
-    A word needs at least ``surroundings`` different surroundings with the same entity.
+    A word must stand outside of addresses in at least ``least_texts`` texts with the same entity.
     Counts cover every distinct text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+
+    def terms(text):
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+    # Words that a text only has inside of addresses; no other entity has letters.
+    inside = F.when(_may_hold(F.col("text"), "email"), F.array_except(
+        terms("text"), terms(F.regexp_replace("text", PATTERNS["email"], " ")))).otherwise(
+        F.array().cast("array<string>"))
     held = stored(docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
-                  .dropDuplicates(["key"]).select("key", terms.alias("terms")), "terms-of-texts")
-    mentions = entities.where("kind IS NOT NULL").select(
-        F.xxhash64("kind", "value").alias("entity"), F.xxhash64("near").alias("place"),
-        F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(TERM), F.lit(0))).alias("terms"))
-    mentions = mentions.distinct()
-    often = mentions.groupBy("entity").count().where(F.col("count") >= surroundings)
-    beside = (mentions.join(often.withColumnRenamed("count", "of_entity"), "entity")
-              .select("entity", "of_entity", F.explode("terms").alias("term"))
-              .groupBy("entity", "of_entity", "term").agg(F.count("*").alias("together"))
-              .where(F.col("together") >= surroundings))
+                  .dropDuplicates(["key"])
+                  .select("key", terms("text").alias("terms"), inside.alias("inside")),
+                  "terms-of-texts")
+    mentions = stored(entities.where("kind IS NOT NULL").select(
+        "key", F.xxhash64("kind", "value").alias("entity")).distinct(), "mentions")
+    often = stored(mentions.groupBy("entity").agg(F.count("*").alias("of_entity"))
+                   .where(F.col("of_entity") >= least_texts), "frequent-entities")
+    apart = F.count_if(~F.array_contains("inside", F.col("term")))
+    beside = (mentions.join(often, "entity").join(held, "key")
+              .select("entity", "of_entity", "inside", F.explode("terms").alias("term"))
+              .groupBy("entity", "of_entity", "term")
+              .agg(F.count("*").alias("together"), apart.alias("apart"))
+              .where(F.col("apart") >= least_texts))
     overall = held.select(F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("overall"))
     everything = held.agg(F.count("*").alias("documents"))
