@@ -153,7 +153,7 @@ def _shingles(heads: DataFrame, common: int) -> DataFrame:
                 sets = [_unpacked(x) for x in part.column("first").to_pylist()]
                 rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
                 counted = np.array([np.searchsorted(s, common) for s in sets], dtype=np.int32)
-                kept = part.take(pa.array(rows))
+                kept = part.select(["id", "n"]).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(sets).astype(np.int64)), kept.column("id"),
                      kept.column("n"), pa.array(counted[rows])],
