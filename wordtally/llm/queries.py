@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import (byte_bpe, embedding_index, license_join, ngram_join,
+from wordtally.llm import (byte_bpe, collocations, embedding_index, license_join, ngram_join,
                             phrase_fingerprint, pii_disclosure, quality_classifier,
                             secret_ledger, sequence_packing, shards)
 from wordtally.llm.tables import read_table, stored
@@ -107,6 +107,11 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document, scanned through a new ledger of distinct texts."""
     docs = read_table(spark, tables_dir, "documents")
