@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import (byte_bpe, collocations, embedding_index, license_join, ngram_join,
-                            phrase_fingerprint, pii_disclosure, quality_classifier,
+from wordtally.llm import (byte_bpe, collocations, embedding_index, html_templates, license_join,
+                            ngram_join, phrase_fingerprint, pii_disclosure, quality_classifier,
                             secret_ledger, sequence_packing, shards)
 from wordtally.llm.tables import read_table, stored
 from wordtally.session import scratch_path
@@ -107,6 +107,12 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_templates.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))

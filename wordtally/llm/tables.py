@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordtally.session import scratch_path
@@ -52,3 +53,14 @@ def map_column(df: DataFrame, column: str, added: str,
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return source.mapInArrow(run, schema)
+
+
+def map_rows(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[list[dict]]],
+             columns: str) -> DataFrame:
+    """``work`` over the Arrow batches of every partition; it yields lists of rows as dicts.
+
+    ``columns`` declares the result as DDL.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return df.mapInArrow(lambda batches: (pa.RecordBatch.from_pylist(rows, schema=schema)
+                                          for rows in work(batches)), columns)
