@@ -20,8 +20,7 @@ from wordtally.llm.tables import stored
 SHARDS = 4
 LONGEST = 3
 FILTER_BITS = 1 << 27  # 16 MB, whatever the number of candidates
-KEPT_WORDS = 500_000
-BYTES_AT_ONCE = 16 << 20
+KEPT_WORDS, BYTES_AT_ONCE, ROWS_AT_ONCE = 200_000, 8 << 20, 100_000
 # Ends of pieces become 0xFF, a byte that no UTF-8 text holds, and tabs become spaces.
 _SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\xff" * 10 + b" ")
 _FACTOR, _END = np.uint64(0x9E3779B97F4A7C15), 0
@@ -41,41 +40,9 @@ class _Words(dict):
         return self[word]
 
 
-def _keys(lang: str, hashes: np.ndarray) -> np.ndarray:
-    """A 64-bit key for every phrase of a language; each row holds the hashes of its words."""
-    keys = np.full(len(hashes), xxh64_intdigest(lang), dtype=np.uint64)
-    for column in hashes.T:
-        keys = (keys ^ column) * _FACTOR
-        keys ^= keys >> np.uint64(29)
-    return keys.view(np.int64)
-
-
-def _phrases(batches):
-    """``(lang, words, phrases, counts)`` for each language in every few megabytes of text.
-
-    ``phrases`` is a list with one array per length: its rows are distinct phrases, as
-    numbers into ``words``. ``counts`` holds their occurrences.
-    """
-    known, waiting = _Words(), {}
-
-    def counted(lang):
-        codes = np.concatenate(waiting.pop(lang))
-        inside = codes != _END
-        # Numbers for phrases of one more word each time: the number of all but the last, and the last.
-        starts, places, found = codes, np.flatnonzero(inside), []
-        for length in range(1, LONGEST + 1):
-            if length > 1:
-                places = places[places + length <= len(codes)]
-                places = places[inside[places + length - 1]]
-            packed = (starts[places] << 32) | codes[places + length - 1]
-            _, first, number, n = np.unique(packed, return_index=True, return_inverse=True,
-                                            return_counts=True)
-            found.append((codes[places[first][:, None] + np.arange(length)], n))
-            starts = np.zeros(len(codes), dtype=np.int64)
-            starts[places] = number
-        return lang, known, [f[0] for f in found], [f[1] for f in found]
-
-    size = 0
+def _word_codes(batches):
+    """``(lang, known words, codes)`` for each language in every few megabytes of text."""
+    known, waiting, size = _Words(), {}, 0
     for batch in batches:
         for lang, text in zip(batch.column("lang"), batch.column("text")):
             text = text.as_py()
@@ -85,22 +52,37 @@ def _phrases(batches):
                 np.fromiter(map(known.__getitem__, split), np.int64, len(split)))
             size += len(text)
             if size >= BYTES_AT_ONCE:
-                yield from map(counted, list(waiting))
-                size = 0
+                yield from ((lang, known, np.concatenate(parts)) for lang, parts in waiting.items())
+                waiting, size = {}, 0
                 if len(known) > KEPT_WORDS:
                     known = _Words()
-    yield from map(counted, list(waiting))
+    yield from ((lang, known, np.concatenate(parts)) for lang, parts in waiting.items())
+
+
+def _phrase_keys(lang: str, known: _Words, codes: np.ndarray):
+    """``(places, keys)`` per length: where phrases begin, and a 32-bit key for each."""
+    hashes = np.array(known.hashes, dtype=np.uint64)[codes]
+    places = np.flatnonzero(codes != _END)
+    keys = np.full(len(places), xxh64_intdigest(lang), dtype=np.uint64)
+    for length in range(1, LONGEST + 1):
+        last = places + length - 1
+        inside = last < len(codes)
+        inside[inside] = codes[last[inside]] != _END
+        places, keys = places[inside], keys[inside]
+        keys = (keys ^ hashes[places + length - 1]) * _FACTOR
+        keys ^= keys >> np.uint64(29)
+        yield places, (keys >> np.uint64(32)).astype(np.uint32)
 
 
 def _shard_counts(shards: int):
     def run(batches):
         shard = TaskContext.get().partitionId() % shards
-        for lang, known, phrases, counts in _phrases(batches):
-            hashes = np.array(known.hashes, dtype=np.uint64)
-            for rows, n in zip(phrases, counts):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), shard, np.int32)), pa.array(_keys(lang, hashes[rows])),
-                     pa.array(n.astype(np.int64))], names=["shard", "key", "n"])
+        for found in _word_codes(batches):
+            keys, n = np.unique(np.concatenate([k for _, k in _phrase_keys(*found)]),
+                                return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), shard, np.int32)), pa.array(keys.view(np.int32)),
+                 pa.array(n.astype(np.int32))], names=["shard", "key", "n"])
     return run
 
 
@@ -109,11 +91,10 @@ def _filter_of(keys: DataFrame) -> np.ndarray:
 
     The bits are gathered per long in Spark, so at most ``FILTER_BITS`` of them come here.
     """
-    place = F.pmod("key", F.lit(FILTER_BITS))
-    rows = keys.groupBy(F.shiftright(place, 6).alias("i")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) & 63 as int))")).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    found = rows.toArrow()
+    place = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    rows = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("i")).agg(
+        F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits"))
+    bits, found = np.zeros(FILTER_BITS // 64, dtype=np.int64), rows.toArrow()
     bits[found.column("i").to_numpy()] = found.column("bits").to_numpy()
     return bits
 
@@ -121,14 +102,21 @@ def _filter_of(keys: DataFrame) -> np.ndarray:
 def _candidate_counts(shared):
     def run(batches):
         bits = shared.value
-        for lang, known, phrases, counts in _phrases(batches):
-            hashes, words = np.array(known.hashes, dtype=np.uint64), known.words
-            yield _texts(lang, [b""], [int(counts[0].sum())], 0)
-            for rows, n in zip(phrases, counts):
-                place = _keys(lang, hashes[rows]) % FILTER_BITS
-                kept = (bits[place >> 6] >> (place & 63)) & 1 == 1
-                texts = [b" ".join([words[i] for i in row]) for row in rows[kept].tolist()]
-                yield _texts(lang, texts, n[kept], rows.shape[1])
+        for lang, known, codes in _word_codes(batches):
+            yield _texts(lang, [b""], [np.count_nonzero(codes != _END)], 0)
+            for length, (places, keys) in enumerate(_phrase_keys(lang, known, codes), start=1):
+                at = (keys & np.uint32(FILTER_BITS - 1)).astype(np.int64)
+                places = places[(bits[at >> 6] >> (at & 63)) & 1 == 1]
+                # Equal numbers stand for equal phrases, one more word at a time.
+                number = codes[places]
+                for i in range(1, length):
+                    number = np.unique((number << 32) | codes[places + i], return_inverse=True)[1]
+                _, first, n = np.unique(number, return_index=True, return_counts=True)
+                rows = codes[places[first][:, None] + np.arange(length)]
+                for i in range(0, len(rows), ROWS_AT_ONCE):
+                    texts = [b" ".join([known.words[c] for c in row])
+                             for row in rows[i:i + ROWS_AT_ONCE].tolist()]
+                    yield _texts(lang, texts, n[i:i + ROWS_AT_ONCE], length)
     return run
 
 
@@ -152,7 +140,7 @@ def frequent_phrases(docs: DataFrame, support: int = 10, shards: int = SHARDS,
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
     local = -(-support // shards)
-    mined = (texts.mapInArrow(_shard_counts(shards), "shard int, key long, n long")
+    mined = (texts.mapInArrow(_shard_counts(shards), "shard int, key int, n int")
              .groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= local))
     shared = docs.sparkSession.sparkContext.broadcast(_filter_of(mined))
     return (texts.mapInArrow(_candidate_counts(shared), "lang string, phrase string, length int, n long")
