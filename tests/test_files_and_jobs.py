@@ -9,7 +9,7 @@ import pytest
 
 from wordtally.plans.jobs import VIA_COUNTS, VIA_INDEX, run_top_words, run_word_count
 from wordtally.sources.files import RELATIVE_PATH, read_lines, scan_report
-from wordtally.sources.sinks import OutputExistsError, read_tsv
+from wordtally.sources.sinks import OutputExistsError, read_tsv, write_tsv
 
 # A four-file corpus: case, punctuation, CRLF, tabs, a missing final newline, an empty file.
 MINI = {
@@ -209,3 +209,14 @@ def test_top_words_can_run_again_after_a_stop_behind_the_table(spark, mini, tmp_
     assert _read_output(out) == b'"sea\t1\nblue\t2\nfish\t3\n'
     with pytest.raises(OutputExistsError):
         run_top_words(spark, mini, out, k=3, via=via, table_path=table)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_words_that_begin_with_a_byte_order_mark_are_read_back(spark, tmp_dir, single_file):
+    words = ["\ufeff", "\ufeffa", "\ufeff\ufeffb", "c"]
+    for n, word in enumerate(words):  # each one first in its file, then all together
+        for name, rows in ((f"one-{n}", [word]), (f"from-{n}", words[n:])):
+            df = spark.createDataFrame([(w, 1) for w in rows], "word string, word_count long")
+            out = os.path.join(tmp_dir, name)
+            write_tsv(df.coalesce(1), out, single_file=single_file)
+            assert [r["word"] for r in read_tsv(spark, out).collect()] == rows

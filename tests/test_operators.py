@@ -67,6 +67,19 @@ def test_index_agrees_with_frequencies(lines):
     assert via_index == direct
 
 
+def test_posting_blocks_are_bounded_and_hold_every_document(spark):
+    rows = [(i, "common" + (" rare" if i == 7 else "")) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    blocks = index.posting_blocks(docs, one_row_per_doc=True, docs_per_block=100)
+    common = blocks.where("word = 'common'").collect()
+    assert len(common) > 20 and max(len(r["docs"]) for r in common) < 200
+    assert all(r["docs"] == sorted(r["docs"]) and r["first_doc"] == r["docs"][0]
+               and r["doc_count"] == len(r["docs"]) for r in common)
+    lists = {r["word"]: r["docs"] for r in index.whole_lists(blocks).collect()}
+    assert lists == {"common": list(range(3000)), "rare": [7]}
+    assert {tuple(r) for r in index.block_lengths(blocks).collect()} == {("common", 3000), ("rare", 1)}
+
+
 def test_results_do_not_depend_on_partitioning_or_line_splits(spark, lines):
     base = sorted(counts.doc_frequency(lines).collect())
     assert sorted(counts.doc_frequency(lines.repartition(5)).collect()) == base

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from wordtally.operators.ranking import compare_months
 from wordtally.operators.versions import word_changes
 from wordtally.plans.jobs import daily_word_counts, run_word_count_daily
-from wordtally.sources.parts import read_parts, save_part, save_parts
+from wordtally.sources import loads
+from wordtally.sources.loads import read_parts, save_parts
 
 
 def _rows(df):
@@ -15,15 +18,29 @@ def _rows(df):
 
 
 def test_a_part_is_replaced_alone_and_may_become_empty(spark, tmp_dir):
-    table = f"{tmp_dir}/table"
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word string, day int")
-    assert read_parts(spark, table, "day") is None
+    table, columns = f"{tmp_dir}/table", "word string"
+    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "word string, day string")
+    assert read_parts(spark, table, "day", columns).collect() == []
     save_parts(rows, table, "day", ["1", "2"])
-    save_part(spark.createDataFrame([("c",), ("d",)], "word string"), table, "day", "2")
-    assert _rows(read_parts(spark, table, "day")) == [("a", 1), ("c", 2), ("d", 2)]
+    save_parts(spark.createDataFrame([("c", "2"), ("d", "2")], rows.schema), table, "day", ["2"])
+    assert _rows(read_parts(spark, table, "day", columns)) == [("a", "1"), ("c", "2"), ("d", "2")]
     save_parts(rows.limit(0), table, "day", ["2"])
-    os.makedirs(f"{table}/_staging-stopped/day=9")  # what a stopped load leaves
-    assert _rows(read_parts(spark, table, "day", "word string, day int")) == [("a", 1)]
+    assert _rows(read_parts(spark, table, "day", columns)) == [("a", "1")]
+
+
+def test_a_load_that_stopped_changes_nothing(spark, tmp_dir, monkeypatch):
+    table = f"{tmp_dir}/table"
+    rows = spark.createDataFrame([("a", "1")], "word string, day string")
+    save_parts(rows, table, "day", ["1"])
+
+    def stop(path):
+        raise KeyboardInterrupt("stopped before the load was finished")
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(loads, "_loads_path", stop)
+        save_parts(rows.selectExpr("'b' AS word", "day"), table, "day", ["1"])
+    assert spark.read.parquet(f"{table}/rows").count() == 2
+    assert _rows(read_parts(spark, table, "day", "word string")) == [("a", "1")]
 
 
 def test_days_load_again_without_touching_others(spark, tmp_dir):

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from wordtally.sources.files import stream_lines
 from wordtally.streaming import queries as sq
+from wordtally.streaming.changelog import write_batch
 
 LINE_SCHEMA = "doc string, text string, modified_at timestamp"
 ONCE = {"availableNow": True}
@@ -97,3 +98,18 @@ def test_a_stream_without_words_has_no_counts(spark, tmp_dir):
     _land(spark, [("a", "  ", datetime(2026, 1, 1))], LINE_SCHEMA, folder, "arrival")
     _run(sq.stream_word_count(_stream(spark, folder, LINE_SCHEMA), ck, out, trigger=ONCE))
     assert sq.running_word_counts(spark, out).collect() == []
+
+
+def test_results_can_be_read_before_the_first_batch(spark, tmp_dir):
+    for read in (sq.running_word_counts, sq.running_doc_frequency, sq.windowed_counts,
+                 sq.current_top_k):
+        assert read(spark, f"{tmp_dir}/nothing-yet").collect() == []
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_dir):
+    table = f"{tmp_dir}/counts"
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "word string, word_count long")
+    second = spark.createDataFrame([("a", 3)], "word string, word_count long")
+    for number, batch in ((0, first), (1, second), (1, second)):
+        write_batch(batch, table, number)
+    assert sorted(map(tuple, sq.running_word_counts(spark, table).collect())) == [("a", 3), ("b", 1)]

@@ -114,7 +114,7 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posting_list_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency read off the inverted index: ``word, doc_count``."""
-    return index.posting_list_length(inverted_index(spark, tables_dir))
+    return index.block_lengths(index.posting_blocks(_lines(spark, tables_dir)))
 
 
 def word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,9 +244,9 @@ def tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The inverted index saved as Parquet and reloaded: ``word, docs``."""
-    path = save_table(inverted_index(spark, tables_dir), scratch_path(spark, "index"))
-    return load_table(spark, path)
+    """The inverted index saved as Parquet, in blocks, and reloaded: ``word, docs``."""
+    blocks = index.posting_blocks(_lines(spark, tables_dir))
+    return index.whole_lists(load_table(spark, save_table(blocks, scratch_path(spark, "index"))))
 
 
 def word_doc_pairs_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators.counts import doc_frequency, word_count
-from wordtally.operators.index import inverted_index, posting_list_length
+from wordtally.operators.index import block_lengths, posting_blocks
 from wordtally.operators.ranking import DEFAULT_K, top_k
 from wordtally.operators.tokenize import tokenize
 from wordtally.sources.files import BASE_NAME, RELATIVE_PATH, read_lines
-from wordtally.sources.parts import read_parts, save_parts
+from wordtally.sources.loads import read_parts, save_parts
 from wordtally.sources.sinks import check_target, load_table, save_table, write_tsv
 
 VIA_INDEX = "index"
@@ -46,16 +46,16 @@ def top_words_from_lines(lines: DataFrame, k: int = DEFAULT_K, via: str | None =
                          doc_col: str = "doc", text_col: str = "line") -> DataFrame:
     """The top-k ``(word, doc_count)`` of a line corpus, optionally through a stored table.
 
-    ``via="index"`` stores the inverted index ``(word, docs)`` at ``table_path`` and ranks
-    from its posting-list lengths; ``via="counts"`` stores ``(word, doc_count)`` and
+    ``via="index"`` stores the inverted index at ``table_path``, with the sorted documents of each
+    word in blocks of a bounded size, and ranks from the lengths of these; ``via="counts"`` stores ``(word, doc_count)`` and
     ranks from it; ``None`` ranks in the same plan that counts.
     """
     spark = lines.sparkSession
     if via is None:
         freq = doc_frequency(lines, doc_col, text_col)
     elif via == VIA_INDEX:
-        save_table(inverted_index(lines, doc_col, text_col), _need(table_path), overwrite)
-        freq = posting_list_length(load_table(spark, table_path))
+        save_table(posting_blocks(lines, doc_col, text_col), _need(table_path), overwrite)
+        freq = block_lengths(load_table(spark, table_path))
     elif via == VIA_COUNTS:
         save_table(doc_frequency(lines, doc_col, text_col), _need(table_path), overwrite)
         freq = load_table(spark, table_path)
@@ -111,10 +111,8 @@ def run_word_count_daily(spark: SparkSession, input_dir: str, table_path: str,
 
 def daily_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """``(landed_on, word, word_count)``: the table kept by :func:`run_word_count_daily`."""
-    schema = f"word string, word_count long, {DAY_COL} date"
-    stored = read_parts(spark, table_path, DAY_COL, schema)
-    stored = spark.createDataFrame([], schema) if stored is None else stored
-    return stored.select(DAY_COL, "word", "word_count")
+    stored = read_parts(spark, table_path, DAY_COL, "word string, word_count long")
+    return stored.select(F.col(DAY_COL).cast("date").alias(DAY_COL), "word", "word_count")
 
 
 def _need(table_path: str | None) -> str:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from wordtally.session import checkpoint_root
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 class OutputExistsError(FileExistsError):
     """The output path already exists and overwriting was not asked."""
@@ -91,19 +93,23 @@ def write_tsv(df: DataFrame, path: str, key_col: str = "word", value_col: str =
         if single_file:
             checkpoint_root(spark)
             out = out.checkpoint(eager=True).coalesce(1)
-        out = out.select("value")
     elif single_file:
         out = out.coalesce(1)
-    return _write_result(lambda staged: out.write.text(staged), spark, path, overwrite)
+    # Readers take a byte order mark at the start of a file for a sign and drop it. A first line
+    # that begins with this character gets another one before it.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    marked = first & F.col("value").startswith(BYTE_ORDER_MARK)
+    out = out.select(F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(
+        F.col("value")).alias("value"))
+    return _write_result(lambda staged: out.write.option("maxRecordsPerFile", 0).text(staged), spark,
+                         path, overwrite)
 
 
 def read_tsv(spark: SparkSession, path: str, key_col: str = "word",
              value_col: str = "word_count") -> DataFrame:
     """Read ``key<TAB>value`` lines back as ``(key STRING, value BIGINT)``.
 
-    Spark's text reader drops a byte order mark at the start of a file. A key that begins with
-    U+FEFF and is the first of its part file is therefore read without it; store results that
-    may hold such keys with :func:`save_table`.
+    What :func:`write_tsv` wrote is read back unchanged.
     """
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(

@@ -4,8 +4,8 @@ Every query reads a streaming DataFrame, keeps its running totals in Spark's sta
 under ``checkpoint_dir`` (offsets, state and commits), and stores what changed in each
 micro-batch in a result table through :mod:`wordtally.streaming.changelog`. A query that
 stops, for any reason, is started again with the same checkpoint folder and result path:
-it resumes after the last committed batch and replays an uncommitted one, whose rows
-replace the ones it stored before. The result therefore equals one pass over every row
+it resumes after the last committed batch and replays an uncommitted one, which stores the
+same rows again. The result therefore equals one pass over every row
 read, whatever the batch sizes or restarts.
 
 State is partitioned by the grouping key across ``spark.sql.shuffle.partitions`` state
@@ -16,6 +16,8 @@ so a hot word sends one partial count per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +26,18 @@ from wordtally.functions.text import distinct_token_array
 from wordtally.operators.ranking import DEFAULT_K, top_k
 from wordtally.operators.tokenize import tokenize
 from wordtally.operators.upsert import current_postings, upsert_postings
-from wordtally.sources.parts import newest_parts
-from wordtally.streaming.changelog import BATCH_COL, changelog_writer, latest_values, write_batch
+from wordtally.session import path_exists
+from wordtally.streaming.changelog import (
+    BATCH_COL,
+    batch_path,
+    changelog_writer,
+    latest_values,
+    read_batches,
+    write_batch,
+)
+
+
+_TOP = "word string, doc_count long"
 
 
 def _start(df: DataFrame, checkpoint_dir: str, foreach_batch, trigger: dict | None,
@@ -52,7 +64,7 @@ def stream_word_count(lines: DataFrame, checkpoint_dir: str, table_path: str,
 
 def running_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """``(word, word_count)``: the counts a word-count stream has stored so far."""
-    return latest_values(spark, table_path, ["word"], ["word_count"])
+    return latest_values(spark, table_path, ["word"], "word string, word_count long")
 
 
 # ---- running document frequencies ------------------------------------------------------
@@ -78,17 +90,11 @@ def stream_doc_frequency(lines: DataFrame, checkpoint_dir: str, table_path: str,
 
 def running_doc_frequency(spark: SparkSession, table_path: str) -> DataFrame:
     """``(word, doc_count)``: the document frequencies a stream has stored so far."""
-    return latest_values(spark, table_path, ["word"], ["doc_count"])
+    return latest_values(spark, table_path, ["word"], "word string, doc_count long")
 
 
 # ---- continuously published top-k -------------------------------------------------------
 
-def _latest_batch_path(spark: SparkSession, table_path: str, before: int) -> str | None:
-    stored = {int(b): path for b, path in newest_parts(spark, table_path, BATCH_COL).items()}
-    newest = max((b for b in stored if b < before), default=None)
-    return None if newest is None else stored[newest]
-
-
 def stream_top_k(lines: DataFrame, checkpoint_dir: str, counts_path: str, top_path: str,
                  k: int = DEFAULT_K, doc_col: str = "doc", text_col: str = "text",
                  trigger: dict | None = None) -> StreamingQuery:
@@ -103,24 +109,24 @@ def stream_top_k(lines: DataFrame, checkpoint_dir: str, counts_path: str, top_pa
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = write_batch(batch, counts_path, batch_id)
-        candidates = spark.read.parquet(changed).select("word", "doc_count")
-        previous = _latest_batch_path(spark, top_path, batch_id)
-        if previous is not None:
-            candidates = candidates.unionByName(
-                spark.read.parquet(previous).select("word", "doc_count"))
-        best = candidates.groupBy("word").agg(F.max("doc_count").alias("doc_count"))
-        write_batch(top_k(best, "doc_count", k), top_path, batch_id)
+        write_batch(batch, counts_path, batch_id)
+        candidates = []
+        for path in (batch_path(counts_path, batch_id), batch_path(top_path, batch_id - 1)):
+            if path_exists(spark, path):  # batches are numbered without gaps
+                candidates.append(spark.read.schema(_TOP).parquet(path))
+        if candidates:
+            best = reduce(DataFrame.union, candidates).groupBy("word").agg(
+                F.max("doc_count").alias("doc_count"))
+            write_batch(top_k(best, "doc_count", k), top_path, batch_id)
 
     return _start(freq, checkpoint_dir, publish, trigger)
 
 
 def current_top_k(spark: SparkSession, top_path: str) -> DataFrame:
     """``(word, doc_count)``: the top k published by the latest batch."""
-    latest = _latest_batch_path(spark, top_path, 1 << 62)
-    if latest is None:
-        return spark.createDataFrame([], "word string, doc_count long")
-    return spark.read.parquet(latest).select("word", "doc_count")
+    stored = read_batches(spark, top_path, _TOP)
+    latest = stored.agg(F.max(BATCH_COL)).first()[0]
+    return stored.where(F.col(BATCH_COL) == latest).select("word", "doc_count").distinct()
 
 
 # ---- windowed counts by event time --------------------------------------------------------
@@ -169,7 +175,8 @@ def stream_late_rows_dropped(lines: DataFrame, checkpoint_dir: str, table_path:
 
 def windowed_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """``(window_start, word, word_count)``: what a windowed stream has stored so far."""
-    return latest_values(spark, table_path, ["window_start", "word"], ["word_count"])
+    return latest_values(spark, table_path, ["window_start", "word"],
+                         "window_start timestamp, word string, word_count long")
 
 
 # ---- document versions upserted into a stored index -----------------------------------------
