@@ -7,8 +7,9 @@ from the whole corpus: the share of the entity's information that the word carri
     disclosure = 1 - log(n(word) / n(word, entity)) / log(N / n(entity)),
 
 where n counts distinct texts, so that copies of one text are no evidence. It is 1 for a word that only ever occurs with the
-entity. Words above a threshold are generalised, and those above a second one removed. All
-steps are DataFrame expressions.
+entity. Words above a threshold are generalised, and those above a second one removed. What
+several addresses share, such as a mail domain, is protected like an entity of its own. All steps
+are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ PATTERNS = {
 PLACEHOLDER = rf"(?!(?<=\[)(?:{'|'.join(PATTERNS).upper()})\])"
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.99
 LEAST_TEXTS = 3
-TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{2,39}(?![\p{L}\p{N}])"
+# Words of one or two letters are too common to give anyone away, and hiding them spoils a text.
+TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{2,}+"
 
 
 def _digits(value: Column) -> Column:
@@ -106,6 +108,16 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ("value", F.col("value")))])
 
 
+def _protected(kind: Column, value: Column) -> Column:
+    """An entity and the part that it shares with others: a domain, a network or a first number."""
+    digits = _digits(value)
+    shared = (F.when(kind == "email", F.lower(F.substring_index(value, "@", -1)))
+              .when(kind == "ip", F.substring_index(value, ".", 2))
+              .when(kind == "card", F.substring(digits, 1, 6))
+              .when(kind == "phone", F.substring(digits, 1, 5)))
+    return F.array(F.xxhash64(kind, value), F.xxhash64(kind, F.lit("of"), shared))
+
+
 def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text",
                     least: float = GENERALISE_FROM,
                     least_texts: int = LEAST_TEXTS) -> DataFrame:
@@ -124,11 +136,11 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text"
         terms("text"), terms(F.regexp_replace("text", PATTERNS["email"], " ")))).otherwise(
         F.array().cast("array<string>"))
     held = stored(docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
-                  .dropDuplicates(["key"])
-                  .select("key", terms("text").alias("terms"), inside.alias("inside")),
-                  "terms-of-texts")
+                  .select("key", terms("text").alias("terms"), inside.alias("inside"))
+                  .dropDuplicates(["key"]), "terms-of-texts")
     mentions = stored(entities.where("kind IS NOT NULL").select(
-        "key", F.xxhash64("kind", "value").alias("entity")).distinct(), "mentions")
+        "key", F.explode(_protected(F.col("kind"), F.col("value"))).alias("entity")).distinct(),
+        "mentions")
     often = stored(mentions.groupBy("entity").agg(F.count("*").alias("of_entity"))
                    .where(F.col("of_entity") >= least_texts), "frequent-entities")
     apart = F.count_if(~F.array_contains("inside", F.col("term")))
