@@ -136,8 +136,11 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text"
         terms("text"), terms(F.regexp_replace("text", PATTERNS["email"], " ")))).otherwise(
         F.array().cast("array<string>"))
     held = stored(docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
-                  .select("key", terms("text").alias("terms"), inside.alias("inside"))
-                  .dropDuplicates(["key"]), "terms-of-texts")
+                  .select("key", F.array_join(terms("text"), " ").alias("terms"),
+                          F.array_join(inside, " ").alias("inside"))
+                  .dropDuplicates(["key"])  # as strings, they are half as long as the texts
+                  .select("key", *[F.split(c, " ").alias(c) for c in ("terms", "inside")]),
+                  "terms-of-texts")
     mentions = stored(entities.where("kind IS NOT NULL").select(
         "key", F.explode(_protected(F.col("kind"), F.col("value"))).alias("entity")).distinct(),
         "mentions")
