@@ -51,10 +51,14 @@ def language_code(lang: Column | str) -> Column:
     return F.nullif(F.lower(primary), F.lit(""))
 
 
+def utc_day(time: Column | str) -> Column:
+    """A timestamp's calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
 def utc_month(time: Column | str) -> Column:
     """The first day of a timestamp's calendar month in UTC, whatever the session's time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
-    return F.trunc(day, "month")
+    return F.trunc(utc_day(time), "month")
 
 
 def base_name(path: Column | str) -> Column:

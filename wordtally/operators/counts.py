@@ -135,6 +135,31 @@ def tokens_per_doc(lines: DataFrame, doc_col: str = "doc", text_col: str = "text
     )
 
 
+def folder_report(lines: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
+    """One row per folder, over all files in it at any depth; ``''`` is the whole input.
+
+    ``(folder, file_count, word_count, distinct_words, top_word, top_word_files)``: the top word is in
+    the most files, at a tie the first by code point. Words are first counted per folder, so
+    a folder that holds everything is added up from partial counts.
+    """
+    names = F.split(path_col, "/")
+    folders = F.transform(F.sequence(F.lit(0), F.size(names) - 1),
+                          lambda n: F.array_join(F.slice(names, F.lit(1), n), "/"))
+    files = lines.select(path_col).distinct().select(F.explode(folders).alias("folder"))
+    words = (word_count_by_doc(lines, path_col, text_col)
+             .select(F.explode(folders).alias("folder"), "word", "n")
+             .groupBy("folder", "word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files")))
+    totals = words.groupBy("folder").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"),
+        F.min(F.struct((-F.col("files")).alias("less"), "word")).alias("top"))
+    none = F.lit(0).cast("long")
+    return files.groupBy("folder").agg(F.count(F.lit(1)).alias("file_count")).join(
+        totals, "folder", "left").select(
+        "folder", "file_count", F.coalesce("n", none).alias("word_count"),
+        F.coalesce("distinct", none).alias("distinct_words"), F.col("top.word").alias("top_word"),
+        F.coalesce(-F.col("top.less"), none).alias("top_word_files"))
+
+
 def corpus_summary(lines: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
     """One row: ``n_lines``, ``n_documents``, ``n_tokens``, ``n_words``, ``n_pairs``.
 

@@ -25,7 +25,9 @@ from wordtally.operators import (
     counts,
     incremental,
     index,
+    lookup,
     ranking,
+    rolling,
     search,
     upsert,
     versions,
@@ -191,6 +193,23 @@ def job_top_words_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.compare_months(counts.doc_frequency_by(lines, "month"), 100)
 
 
+def job_autocomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every beginning that two words share, the ten such words in the most documents:
+    ``prefix, rank, word, doc_count``."""
+    freq = save_table(_doc_frequency(spark, tables_dir), scratch_path(spark, "vocabulary"))
+    return lookup.completions(load_table(spark, freq))
+
+
+def job_doc_frequency_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated documents per word in each week, and in the four weeks up to it, from stored daily
+    summaries: ``week, word, week_docs_est, four_week_docs_est``."""
+    lines = read_table(spark, tables_dir, "doc_lines").select(
+        base_name("path").alias("doc"), "text", "modified_at")
+    stored = save_table(rolling.daily_summaries(lines), scratch_path(spark, "daily-summaries"))
+    return rolling.weekly_report(load_table(spark, stored)).withColumnRenamed(
+        "recent_docs_est", "four_week_docs_est")
+
+
 # ---- doc_lines: versions, replays and incremental runs -----------------------------------
 
 def word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,6 +224,13 @@ def current_files_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.word_stats(lines_by_base_name(lines))
 
 
+def job_folder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, words and leading word of every folder, over each path's current version:
+    ``folder, file_count, word_count, distinct_words, top_word, top_word_files``."""
+    lines = versions.current_lines(read_table(spark, tables_dir, "doc_lines"))
+    return counts.folder_report(lines)
+
+
 def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts stored after run 1 and merged with run 2 (run 2 applied twice)."""
     doc_lines = read_table(spark, tables_dir, "doc_lines")
@@ -405,3 +431,11 @@ def job_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = search.search_index(_documents(spark, tables_dir))
     stored = load_table(spark, save_table(words, scratch_path(spark, "document-words")))
     return search.search(stored, read_table(spark, tables_dir, "benchmark"))
+
+
+def job_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word searched in ``benchmark`` that no document holds, the ten closest words that
+    documents do hold: ``word, suggestion, rank, edits, doc_count``."""
+    freq = counts.doc_frequency(_documents(spark, tables_dir), "doc_id", one_row_per_doc=True)
+    stored = load_table(spark, save_table(freq, scratch_path(spark, "vocabulary")))
+    return lookup.suggestions(tokenize(read_table(spark, tables_dir, "benchmark")), stored)
