@@ -144,10 +144,12 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text"
     mentions = stored(entities.where("kind IS NOT NULL").select(
         "key", F.explode(_protected(F.col("kind"), F.col("value"))).alias("entity")).distinct(),
         "mentions")
-    often = stored(mentions.groupBy("entity").agg(F.count("*").alias("of_entity"))
-                   .where(F.col("of_entity") >= least_texts), "frequent-entities")
+    often = mentions.groupBy("entity").agg(F.count("*").alias("of_entity")).where(
+        F.col("of_entity") >= least_texts)
+    # As a table its size is known, so the words of all texts stay where they are if it is small.
+    frequent = stored(mentions.join(often, "entity"), "frequent-mentions")
     apart = F.count_if(~F.array_contains("inside", F.col("term")))
-    beside = (mentions.join(often, "entity").join(held, "key")
+    beside = (frequent.join(held, "key")
               .select("entity", "of_entity", "inside", F.explode("terms").alias("term"))
               .groupBy("entity", "of_entity", "term")
               .agg(F.count("*").alias("together"), apart.alias("apart"))
