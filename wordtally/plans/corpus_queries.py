@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import base_name, language_code, utc_month
 from wordtally.operators import (
     approx,
+    bursts,
+    collocations,
     counts,
+    forms,
     incremental,
     index,
     lookup,
+    phrases,
     ranking,
     rolling,
     search,
@@ -231,6 +235,19 @@ def job_folder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.folder_report(lines)
 
 
+def job_word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word counted over all its written forms, such as 'The' and 'the,':
+    ``base_word, word_count, doc_count, form_count, main_form``."""
+    return forms.word_forms(_lines(spark, tables_dir))
+
+
+def job_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each word was used far more often than usual, copies of lines counted
+    once: ``word, start_day, end_day, word_count, weight``."""
+    return bursts.word_bursts(versions.distinct_lines(
+        read_table(spark, tables_dir, "doc_lines").select("file_id", "line_no", "text", "modified_at")))
+
+
 def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts stored after run 1 and merged with run 2 (run 2 applied twice)."""
     doc_lines = read_table(spark, tables_dir, "doc_lines")
@@ -373,6 +390,16 @@ def job_doc_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, save_table(search.keywords(stored), scratch_path(spark, "keywords")))
 
 
+def job_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document title, the ten documents where its words stand as a phrase or closest
+    together, from a stored index of word places: ``doc_id, found_id, rank, phrase_count, span``."""
+    records = versions.latest_records(read_table(spark, tables_dir, "doc_records")
+                                      .select("doc_id", "version", "title", "body"))
+    places = phrases.position_index(record_bodies(records))
+    stored = load_table(spark, save_table(places, scratch_path(spark, "word-places")))
+    return phrases.phrase_search(stored, records.select("doc_id", "title"))
+
+
 def job_index_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words each document version adds or removes, stored as a table that another job can
     apply to a search index: ``doc_id, version, word, change``."""
@@ -439,3 +466,9 @@ def job_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     freq = counts.doc_frequency(_documents(spark, tables_dir), "doc_id", one_row_per_doc=True)
     stored = load_table(spark, save_table(freq, scratch_path(spark, "vocabulary")))
     return lookup.suggestions(tokenize(read_table(spark, tables_dir, "benchmark")), stored)
+
+
+def job_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of words that stand within five tokens of each other more often than chance explains:
+    ``left_word, right_word, pair_count, score``."""
+    return collocations.collocations(_documents(spark, tables_dir))

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtally.functions.text import distinct_token_array
-from wordtally.operators.ranking import DEFAULT_K, top_k
+from wordtally.functions.text import distinct_token_array, utc_day
+from wordtally.operators.ranking import DEFAULT_K, top_k, with_rank
 from wordtally.operators.tokenize import tokenize
 from wordtally.operators.upsert import current_postings, upsert_postings
 from wordtally.session import path_exists
@@ -129,6 +129,55 @@ def current_top_k(spark: SparkSession, top_path: str) -> DataFrame:
     return stored.where(F.col(BATCH_COL) == latest).select("word", "doc_count").distinct()
 
 
+# ---- top words of the last hours ------------------------------------------------------------
+
+_SEEN = "word string, doc string, latest timestamp, day date"
+
+
+def stream_recent_top_words(lines: DataFrame, checkpoint_dir: str, seen_path: str, top_path: str,
+                            hours: int = 168, k: int = DEFAULT_K, time_col: str = "modified_at",
+                            doc_col: str = "doc", text_col: str = "text",
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Publish, after every micro-batch, the k words in the most documents of the last ``hours``.
+
+    The hours end at the newest time of any line read, blank ones included. A line counts however
+    late it arrives, as long as its own time lies within them. The state keeps the latest time of
+    each word in each document and day, and drops days that have passed out of the hours. A batch
+    stores what changed by day and reads only the days that still count, so its cost does not
+    grow with the age of the stream.
+    """
+    words = (
+        lines.withWatermark(time_col, f"{int(hours)} hours")
+        .select(time_col, F.col(doc_col).alias("doc"),
+                F.explode_outer(distinct_token_array(text_col)).alias("word"))
+        .groupBy(F.window(time_col, "1 day").alias("_w"), "word", "doc")
+        .agg(F.max(time_col).alias("latest"))
+        .select("word", "doc", "latest", utc_day("_w.start").alias("day"))
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("append").partitionBy("day").parquet(seen_path)  # repeats change nothing
+        seen = spark.read.schema(_SEEN).parquet(seen_path)
+        newest = seen.where(F.col("day") == seen.agg(F.max("day")).first()[0]).agg(
+            F.max("latest").alias("newest")).first()["newest"]
+        if newest is None:
+            return
+        oldest = F.lit(newest) - F.expr(f"INTERVAL {int(hours)} HOURS")
+        recent = seen.where((F.col("day") >= utc_day(oldest)) & (F.col("latest") > oldest))
+        pairs = recent.where("word IS NOT NULL AND doc IS NOT NULL").select("word", "doc").distinct()
+        best = top_k(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("doc_count")), "doc_count", k)
+        nothing = spark.createDataFrame([(None, 0)], _TOP)  # shows that the batch ran, without words too
+        write_batch(best.union(nothing), top_path, batch_id)
+
+    return _start(words, checkpoint_dir, publish, trigger)
+
+
+def recent_top_words(spark: SparkSession, top_path: str) -> DataFrame:
+    """``(word, doc_count, rank)``: the recent top words published by the latest batch."""
+    return with_rank(current_top_k(spark, top_path).where("word IS NOT NULL"))
+
+
 # ---- windowed counts by event time --------------------------------------------------------
 
 def _windowed_counts(lines: DataFrame, time_col: str, text_col: str, window: str,
