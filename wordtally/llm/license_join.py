@@ -4,8 +4,9 @@ A text block matches a template if it holds at least a given share of the templa
 all that name the license. Blocks are overlapping windows of words, sized by the template, and
 run across line breaks. The template words are ordered by their frequency in the whole corpus,
 rarest first. A match then needs one of the first few words of the template (prefix filter), or
-the rarest word of the license's name. Only blocks around such words are compared. All steps are
-DataFrame expressions.
+the rarest word of the license's name. Only blocks around such words are compared, if they are no
+longer than the template allows (length filter) and hold enough words that come later in the order
+(positional filter). All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -91,16 +92,22 @@ def matching_blocks(docs: DataFrame, order: list[str], templates=TEMPLATES,
         label, text, names = template
         own = sorted(word_set(text))
         length = math.ceil(SPREAD * len(re.findall(WORD, text)))
-        sets.append((number, label, own, names.split(), math.ceil(containment * len(own)), length))
-        tellings += [(word, number) for word in telling_words(template, order, containment)]
-    telling = spark.createDataFrame(tellings, "word string, template int")
+        need = math.ceil(containment * len(own))
+        sets.append((number, label, own, names.split(), need, length))
+        for word in telling_words(template, order, containment):
+            later = order[order.index(word):]
+            # Blocks with an earlier word are also found by that word, unless only names tell.
+            earlier = len(set(own) - set(later)) if names else 0
+            tellings.append((word, number, later, need - earlier))
+    telling = spark.createDataFrame(tellings, "word string, template int, later array<string>, "
+                                              "need_later int")
     wanted = spark.createDataFrame(sets, "template int, label string, own array<string>, "
                                          "names array<string>, need int, length int")
 
     # Around each telling word, all words that a block with it can have.
     longest = max(length for *_, length in sets)
     places = F.filter(F.transform("words", lambda word, i: F.when(
-        word.isin(sorted({word for word, _ in tellings})), i)), lambda i: i.isNotNull())
+        word.isin(sorted({word for word, *_ in tellings})), i)), lambda i: i.isNotNull())
 
     def around(i):
         before = F.least(i, F.lit(longest - 1))
@@ -110,6 +117,8 @@ def matching_blocks(docs: DataFrame, order: list[str], templates=TEMPLATES,
     found = (docs.select(F.col(id_col).alias("id"), words(F.lower(text_col)).alias("words"))
              .select("id", F.explode(F.transform(places, around)).alias("at")).select("id", "at.*")
              .join(F.broadcast(telling), "word")  # both are as long as the templates
+             .where(F.size(F.array_intersect("near", "later")) >= F.col("need_later"))
+             .drop("later", "need_later")
              .join(F.broadcast(wanted), "template"))
     before = F.least(F.col("before"), F.col("length") - 1)
     found = found.withColumn("near", F.slice("near", F.col("before") - before + 1,
