@@ -19,7 +19,8 @@ def tables(request, data_root):
     c.close()
 
 
-@pytest.mark.parametrize("name", sql_names())
+# Scores of collocations are long sums; their own test compares them with a tolerance.
+@pytest.mark.parametrize("name", [n for n in sql_names() if n != "job_collocations"])
 def test_query_matches_sql(spark, tables, name):
     path, con = tables
     df = getattr(corpus_queries, name)(spark, path)

@@ -113,3 +113,21 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_dir):
     for number, batch in ((0, first), (1, second), (1, second)):
         write_batch(batch, table, number)
     assert sorted(map(tuple, sq.running_word_counts(spark, table).collect())) == [("a", 3), ("b", 1)]
+
+
+def test_recent_top_words_forget_old_lines_and_count_late_ones(spark, tmp_dir):
+    day = [datetime(2026, 1, d, 12) for d in range(1, 32)]
+    folder, ck, seen, top = (f"{tmp_dir}/{name}" for name in ("in", "ck", "seen", "top"))
+    arrivals = [
+        ([("a", "old x", day[0]), ("b", "x", day[1]), (None, "x", day[1])], [("x", 2, 1), ("old", 1, 2)]),
+        ([("a", "y", day[7]), ("a", "old", day[0])], [("x", 1, 1), ("y", 1, 2)]),  # a whole week later
+        ([("c", "x y", day[2]), ("a", "y y", day[7])], [("x", 2, 1), ("y", 2, 2)]),  # late, but recent
+        ([("d", " ", day[30])], []),  # a blank line moves the time on, too
+        ([("d", "z", day[29]), ("d", "x", day[3])], [("z", 1, 1)]),
+    ]
+    for i, (rows, want) in enumerate(arrivals):
+        _land(spark, rows, LINE_SCHEMA, folder, f"arrival-{i}")
+        _run(sq.stream_recent_top_words(_stream(spark, folder, LINE_SCHEMA), ck, seen, top, trigger=ONCE))
+        got = sq.recent_top_words(spark, top).orderBy("rank").collect()
+        assert [tuple(r) for r in got] == want
+    assert sq.recent_top_words(spark, f"{tmp_dir}/nothing").collect() == []
