@@ -230,15 +230,18 @@ def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: each text and the typical text that it shares most prefix shingles with.
 
     Typical for a shingle is the text with the fewest shingles of its own: in a group of
-    edited copies that is the original or the copy nearest to it.
+    edited copies that is the original or the copy nearest to it. The two must share a prefix
+    shingle under each order.
     """
-    rows = postings.where("in_a")
-    typical = rows.groupBy("shingle").agg(F.min(
-        F.struct((F.col("n") - F.col("shared")).alias("alone"), "id", "n", "shared"))
+    typical = postings.groupBy("shingle").agg(F.min(
+        F.struct((F.col("n") - F.col("shared")).alias("alone"), "id", "n", "shared", "in_a", "in_b"))
         .alias("typical"))
-    pairs = (rows.join(typical, "shingle").where("id <> typical.id")
+    pairs = (postings.join(typical, "shingle").where("id <> typical.id")
              .where(_may_link(percent, "n", "shared", "typical.n", "typical.shared"))
-             .groupBy("id", F.col("typical.id").alias("b")).count())
+             .groupBy("id", F.col("typical.id").alias("b"))
+             .agg(F.count("*").alias("count"), F.max(F.expr("in_a AND typical.in_a")).alias("by_a"),
+                  F.max(F.expr("in_b AND typical.in_b")).alias("by_b"))
+             .where("by_a AND by_b"))
     best = pairs.groupBy("id").agg(F.max(F.struct("count", "b")).alias("best"))
     return best.select(F.col("id").alias("a"), F.col("best.b").alias("b"))
 
