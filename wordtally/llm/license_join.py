@@ -42,6 +42,21 @@ TEMPLATES = (
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International "
               "License", "creative commons attribution"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or "
+            "neighboring rights to this work", ""),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted", ""),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no "
+             "event will the authors be held liable for any damages arising from the use of this "
+             "software.", ""),
+    ("unlicense", "This is free and unencumbered software released into the public domain.", ""),
+    ("boost", "Distributed under the Boost Software License, Version 1.0", "boost"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the "
+             "terms of the GNU Lesser General Public License", "lesser general public"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Affero General Public License", "affero general public"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the "
+            "Eclipse Public License", "eclipse"),
 )
 
 
