@@ -8,7 +8,7 @@ import os
 import pytest
 
 from wordtally.plans.jobs import VIA_COUNTS, VIA_INDEX, run_top_words, run_word_count
-from wordtally.sources.files import RELATIVE_PATH, read_lines, scan_report
+from wordtally.sources.files import RELATIVE_PATH, list_files, read_lines, scan_report
 from wordtally.sources.sinks import OutputExistsError, read_tsv, write_tsv
 
 # A four-file corpus: case, punctuation, CRLF, tabs, a missing final newline, an empty file.
@@ -161,6 +161,20 @@ def test_scan_report(spark, tmp_dir):
                    "sub/b.txt": ("subfolder", 0)}
 
 
+def test_listing_starts_no_process_per_file(spark, tmp_dir):
+    folder = _write(os.path.join(tmp_dir, "in"), {f"sub{i % 3}/_{i}.txt": b"a" for i in range(20)})
+    jvm = spark.sparkContext._jvm.java.lang.ProcessHandle.current().pid()
+
+    def faults_of_ended_children():
+        with open(f"/proc/{jvm}/stat") as stat:
+            return stat.read().rpartition(")")[2].split()[8]
+
+    before = faults_of_ended_children()
+    found = list_files(spark, folder)
+    assert faults_of_ended_children() == before
+    assert {tuple(r) for r in found.collect()} == {(f"sub{i % 3}/_{i}.txt", 1) for i in range(20)}
+
+
 def test_top_k_keeps_exactly_k_in_word_order(spark, tmp_dir):
     words = [f"w{i:03d}" for i in range(150)]
     folder = _write(os.path.join(tmp_dir, "in"), {"one.txt": " ".join(reversed(words))})

@@ -114,18 +114,23 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, size)``: every file under ``folder`` at any depth, hidden ones included.
 
     ``path`` is relative to the folder and ``/``-separated. The listing is file-system
-    metadata gathered on the Spark driver, as Spark's own file index does.
+    metadata gathered on the Spark driver, as Spark's own file index does. It lists folder by
+    folder, as Hadoop's recursive listing also asks for each file's owner and permissions, which
+    starts a process per file on a local file system.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
-    found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        status = it.next()
-        full = status.getPath().toUri().getPath()
-        found.append((full[len(prefix):] if full.startswith(prefix) else full, status.getLen()))
+    found, folders = [], [root]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            path = status.getPath()
+            if status.isDirectory():
+                folders.append(path)
+                continue
+            full = path.toUri().getPath()
+            found.append((full[len(prefix):] if full.startswith(prefix) else full, status.getLen()))
     return spark.createDataFrame(found, "path string, size long")
 
 
