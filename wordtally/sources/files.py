@@ -71,16 +71,21 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = False,
     return lines_of(raw, document, prefix)
 
 
-def stream_lines(spark: SparkSession, watch_path: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, watch_path: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stream of ``(doc, line)`` rows over files landing in ``watch_path``.
 
     ``watch_path`` may be a glob such as ``landing/*``: files directly inside every
     matching folder are read, each once, oldest first. Documents are base names.
+
+    A micro-batch takes all files that wait, or at most so many files or bytes (not both). Prefer
+    bytes for small files: every batch has a fixed cost, whatever it reads.
     """
     reader = spark.readStream.format("text").option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     return lines_of(reader.load(watch_path), BASE_NAME)
 
 
