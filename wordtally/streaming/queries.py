@@ -144,7 +144,7 @@ def stream_recent_top_words(lines: DataFrame, checkpoint_dir: str, seen_path: st
     late it arrives, as long as its own time lies within them. The state keeps the latest time of
     each word in each document and day, and drops days that have passed out of the hours. A batch
     stores what changed by day and reads only the days that still count, so its cost does not
-    grow with the age of the stream.
+    grow with the age of the stream or of a backlog.
     """
     words = (
         lines.withWatermark(time_col, f"{int(hours)} hours")
@@ -157,7 +157,12 @@ def stream_recent_top_words(lines: DataFrame, checkpoint_dir: str, seen_path: st
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").partitionBy("day").parquet(seen_path)  # repeats change nothing
+        # The newest time only grows, so what this batch leaves behind never counts again.
+        changed = batch.persist()
+        newest = F.lit(changed.agg(F.max("latest")).first()[0]).cast("timestamp")
+        recent = changed.where(F.col("latest") > newest - F.expr(f"INTERVAL {int(hours)} HOURS"))
+        recent.write.mode("append").partitionBy("day").parquet(seen_path)  # repeats change nothing
+        changed.unpersist()
         seen = spark.read.schema(_SEEN).parquet(seen_path)
         newest = seen.where(F.col("day") == seen.agg(F.max("day")).first()[0]).agg(
             F.max("latest").alias("newest")).first()["newest"]
