@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from wordtally.session import STATE_PROVIDER
 from wordtally.sources.files import stream_lines
 from wordtally.streaming import queries as sq
 from wordtally.streaming.changelog import write_batch
@@ -131,3 +132,15 @@ def test_recent_top_words_forget_old_lines_and_count_late_ones(spark, tmp_dir):
         got = sq.recent_top_words(spark, top).orderBy("rank").collect()
         assert [tuple(r) for r in got] == want
     assert sq.recent_top_words(spark, f"{tmp_dir}/nothing").collect() == []
+
+
+def test_state_lies_outside_the_heap(spark, tmp_dir):
+    rows = [("a", "x y", datetime(2026, 1, 1))]
+    _land(spark, rows, LINE_SCHEMA, f"{tmp_dir}/in", "arrival-0")
+    before = spark.conf.get(STATE_PROVIDER, None)
+    query = sq.stream_doc_frequency(_stream(spark, f"{tmp_dir}/in", LINE_SCHEMA), f"{tmp_dir}/ck",
+                                    f"{tmp_dir}/out", trigger=ONCE)
+    _run(query)
+    operators = query.lastProgress["stateOperators"]
+    assert operators and all("rocksdbPutCount" in op["customMetrics"] for op in operators)
+    assert spark.conf.get(STATE_PROVIDER, None) == before

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,14 +17,17 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Settings for streaming on a cluster: RocksDB keeps large state (a whole vocabulary, or
-# every (word, document) pair) off the JVM heap, and changelog checkpointing uploads only
-# what changed in each micro-batch. Pass as ``conf`` before a checkpoint is first used;
-# a checkpoint keeps the provider it was created with.
+# Settings for the state of streams: RocksDB keeps large state (a whole vocabulary, or every
+# (word, document) pair) off the JVM heap, in memory of a fixed size and on local disk. Changelog
+# checkpointing uploads only what changed in each micro-batch. Streams start with these unless the
+# session names a provider itself; a checkpoint keeps the provider it was created with.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STREAMING_CLUSTER_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "2000",
 }
 
 
@@ -47,6 +52,25 @@ def get_session(
     return spark
 
 
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state as :data:`STREAMING_CLUSTER_CONF` sets it.
+
+    Settings that the session has already are left as they are, and so is everything if it names
+    a provider.
+    """
+    added = []
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        added = [key for key in STREAMING_CLUSTER_CONF if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, STREAMING_CLUSTER_CONF[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -11,7 +11,8 @@ read, whatever the batch sizes or restarts.
 State is partitioned by the grouping key across ``spark.sql.shuffle.partitions`` state
 store partitions (fixed for the life of a checkpoint), so a large vocabulary is spread
 over the cluster; each micro-batch aggregates its rows partially before the exchange,
-so a hot word sends one partial count per task.
+so a hot word sends one partial count per task. The state lies in RocksDB, outside of the
+JVM heap, as it grows with the stream.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from wordtally.functions.text import distinct_token_array, utc_day
 from wordtally.operators.ranking import DEFAULT_K, top_k, with_rank
 from wordtally.operators.tokenize import tokenize
 from wordtally.operators.upsert import current_postings, upsert_postings
-from wordtally.session import path_exists
+from wordtally.session import large_state, path_exists
 from wordtally.streaming.changelog import (
     BATCH_COL,
     batch_path,
@@ -50,7 +51,8 @@ def _start(df: DataFrame, checkpoint_dir: str, foreach_batch, trigger: dict | No
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with large_state(df.sparkSession):  # a stream takes its settings when it starts
+        return writer.start()
 
 
 # ---- running word counts ---------------------------------------------------------------
