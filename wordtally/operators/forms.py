@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
+from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wordtally.operators.counts import word_count_by_doc
 
 
-def base_word(word: str) -> str | None:
-    """A token without the symbols around it, case-folded and composed; None if nothing is left.
+@cache
+def _outside() -> str:
+    """Pattern of what surrounds a word: no letters, marks or numbers.
 
-    Letters, marks and numbers are kept, and so is anything between them: ``e.g.`` gives ``e.g``.
+    A Java release may not know the newest characters, so those it takes for unassigned are looked
+    up in a list.
     """
-    kept = [i for i, c in enumerate(word) if unicodedata.category(c)[0] in "LMN"]
-    if not kept:
-        return None
-    return unicodedata.normalize("NFC", word[kept[0]:kept[-1] + 1].casefold())
+    codes = range(sys.maxunicode + 1)
+    runs = [list(run) for kept, run in groupby(codes, lambda c: unicodedata.category(chr(c))[0] in "LMN") if kept]
+    known = "".join(f"\\x{{{run[0]:x}}}-\\x{{{run[-1]:x}}}" for run in runs)
+    other = rf"[^\p{{L}}\p{{M}}\p{{N}}[\p{{Cn}}&&[{known}]]]+"
+    return f"^{other}|{other}$"
+
 
+def base_word(word: Column | str) -> Column:
+    """A token without the symbols around it, case-folded and composed; null if nothing is left.
 
-@F.pandas_udf(StringType())
-def base_words(words: pd.Series) -> pd.Series:
-    """:func:`base_word` of a column; Spark has no full case folding of its own."""
-    return words.map({word: base_word(word) for word in words.unique()})
+    Letters, marks and numbers are kept, and so is anything between them: ``e.g.`` gives ``e.g``.
+    Spark SQL has no full case folding of its own, so this calls the Unicode library it comes with.
+    """
+    kept = F.regexp_replace(word, _outside(), "")
+    folded = F.java_method(F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"), kept, F.lit(True))
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), folded, F.lit(False))
+    return F.nullif(composed, F.lit(""))
 
 
 def word_forms(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
@@ -38,7 +48,7 @@ def word_forms(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text")
     documents.
     """
     forms = (word_count_by_doc(corpus, doc_col, text_col)
-             .withColumn("base_word", base_words("word")).where("base_word IS NOT NULL"))
+             .withColumn("base_word", base_word("word")).where("base_word IS NOT NULL"))
     same_doc = Window.partitionBy("base_word", doc_col).orderBy("word")
     first = (F.row_number().over(same_doc) == 1) & F.col(doc_col).isNotNull()
     counted = (forms.withColumn("first", first.cast("long")).groupBy("base_word", "word")
