@@ -17,6 +17,7 @@ from wordtally.operators.bursts import word_bursts
 from wordtally.operators.collocations import collocations
 from wordtally.operators.forms import word_forms
 from wordtally.operators.phrases import phrase_search, position_index
+from wordtally.operators.search import search_index
 from wordtally.plans import corpus_queries
 from wordtally.plans.sql import sql_text
 
@@ -89,6 +90,14 @@ def test_collocations_need_company(spark):
     assert {tuple(r)[:3] for r in collocations(met).collect()} == {("x", "y", 6), ("p", "q", 6)}
 
 
+def test_word_index_shuffles_only_texts(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (1, "b c"), (2, None), (None, "a")], "doc_id long, text string")
+    index = search_index(docs)
+    assert {tuple(r) for r in index.collect()} == {(1, "a", 2, 5), (1, "b", 2, 5), (1, "c", 1, 5)}
+    plan = search_index(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def _plain_search(phrase, bodies, k):
     found = []
     for doc, body in bodies.items():

@@ -19,8 +19,12 @@ K1, B = 1.2, 0.75
 
 def search_index(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc, word, n, n_tokens)``: occurrences of each word in each document, and the
-    document's length in tokens. Store it before searching."""
-    counts = word_count_by_doc(docs.filter(F.col(doc_col).isNotNull()), doc_col, text_col)
+    document's length in tokens. Store it before searching.
+
+    Only the texts are shuffled, by document: they are smaller than the rows of their words.
+    """
+    texts = docs.filter(F.col(doc_col).isNotNull()).select(doc_col, text_col).repartition(doc_col)
+    counts = word_count_by_doc(texts, doc_col, text_col)
     length = F.sum("n").over(Window.partitionBy(doc_col))
     return counts.select(doc_col, "word", "n", length.alias("n_tokens"))
 
