@@ -14,7 +14,7 @@ import pytest
 
 from table_rows import duck_connection
 from wordtally.operators.bursts import word_bursts
-from wordtally.operators.collocations import collocations
+from wordtally.operators.collocations import collocations, distinct_hash_seed
 from wordtally.operators.forms import word_forms
 from wordtally.operators.phrases import phrase_search, position_index
 from wordtally.operators.search import search_index
@@ -90,6 +90,19 @@ def test_collocations_need_company(spark):
     assert {tuple(r)[:3] for r in collocations(met).collect()} == {("x", "y", 6), ("p", "q", 6)}
 
 
+def test_collocations_use_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr("wordtally.operators.collocations.PAIRS_PER_TASK", 1)
+    docs = spark.createDataFrame([("x y",)] * 6 + [("p q r",)] * 6, "text string")
+    plan = collocations(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning(24)" in plan
+
+
+def test_hashes_of_words_differ(spark):
+    words = spark.createDataFrame([("abc",), ("abd",), ("x",)], "word string")
+    assert distinct_hash_seed(words, lambda word, seed: word.substr(1, seed + 1)) == 2
+    assert distinct_hash_seed(words) == 0
+
+
 def test_word_index_shuffles_only_texts(spark):
     docs = spark.createDataFrame([(1, "a b a"), (1, "b c"), (2, None), (None, "a")], "doc_id long, text string")
     index = search_index(docs)
