@@ -11,12 +11,13 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_rows import duck_connection
 from wordtally.operators.bursts import word_bursts
 from wordtally.operators.collocations import collocations, distinct_hash_seed
 from wordtally.operators.forms import word_forms
-from wordtally.operators.phrases import phrase_search, position_index
+from wordtally.operators.phrases import beside, phrase_search, position_index, words_in_a_row
 from wordtally.operators.search import search_index
 from wordtally.plans import corpus_queries
 from wordtally.plans.sql import sql_text
@@ -133,3 +134,24 @@ def test_phrase_search_equals_a_scan_of_all_texts(spark):
     want = {(doc, *match) for doc, title, _ in rows if title and title.strip()
             for match in _plain_search(title.split(), bodies, 4)}
     assert got == want and len(want) > 100
+
+
+def test_common_phrases_are_found_as_words_in_a_row(spark):
+    pick = random.Random(9)
+    rows = [(i, " ".join(pick.sample("abcdefg", k=pick.choice([1, 2, 3, 6]))),
+             " ".join(pick.choices("aaabbcdefg", k=pick.choice([0, 3, 12, 30])))) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, title string, text string")
+    index = position_index(docs).cache()
+    bodies = {doc: body.split() for doc, _, body in rows}
+    got = {tuple(r) for r in phrase_search(index, docs, k=4, often=5).collect()}
+    assert got == {(doc, *match) for doc, title, _ in rows for match in _plain_search(title.split(), bodies, 4)}
+    phrase = spark.createDataFrame([(["a", "c"],)], "phrase array<string>")
+    near = {r["found_id"] for r in words_in_a_row(index, phrase).collect()}
+    assert near == {doc for doc, body in bodies.items() if {("a", "c"), ("c", "a")} & set(zip(body, body[1:]))}
+    assert 0 < len(near) < sum({"a", "c"} <= set(body) for body in bodies.values())
+
+
+def test_only_places_beside_the_rarest_word_are_kept(spark):
+    row = spark.range(1).select(F.array(*map(F.lit, range(0, 3000, 3))).alias("places"),
+                                F.array(F.lit(7), F.lit(8), F.lit(2999)).alias("around"))
+    assert row.select(beside(F.col("places"), F.col("around"))).first()[0] == [6, 9, 2997]
