@@ -214,3 +214,15 @@ def test_an_empty_first_run_can_be_merged_with(spark, tmp_dir):
         incremental.merge_doc_pairs(counts.word_doc_pairs(spark.createDataFrame(rows, schema)),
                                     pairs, freq, run)
     assert [tuple(r) for r in incremental.stored_doc_frequency(spark, freq).collect()] == [("x", 1)]
+
+
+def _tasks_of_pairs(df) -> set[int]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(r"hashpartitioning\(word#\d+, doc#\d+, (\d+)\)", plan)}
+
+
+def test_tasks_that_hold_pairs_follow_the_text(lines, monkeypatch):
+    assert _tasks_of_pairs(counts.doc_frequency(lines)) == {8}
+    monkeypatch.setattr(counts, "CHARS_PER_TASK", 2)
+    more = sum(len(text or "") for _, text in LINES) // 2
+    assert more > 8 and _tasks_of_pairs(counts.doc_frequency(lines)) == {more}

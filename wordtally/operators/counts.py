@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import phrase_array
 from wordtally.operators.tokenize import tokenize
 
+CHARS_PER_TASK = 8_000_000  # the words of so much text, with their documents, take little memory
+MOST_TASKS = 200  # up to here Spark writes shuffled rows straight to disk, without sorting them in memory
+
+
+def tasks_for_words(lines: DataFrame, text_col: str = "text") -> int:
+    """Over how many tasks to deal the words of ``lines``, so that each can hold its own."""
+    chars = lines.agg(F.sum(F.length(text_col))).first()[0] or 0
+    least = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, min(MOST_TASKS, chars // CHARS_PER_TASK))
+
 
 def word_count(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, word_count)``: occurrences of every token over all rows."""
@@ -60,10 +70,13 @@ def word_doc_pairs(corpus: DataFrame, doc_col: str = "doc", text_col: str = "tex
     documents a word is in. Rows with a null document are dropped. With
     ``one_row_per_doc`` (every document is exactly one row with a unique id) the pairs
     are distinct once repeats inside the row are dropped, and no exchange is needed.
+    Otherwise words are dealt out before repeats are dropped, in tasks that follow the text.
     """
     pairs = tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col, keep=[doc_col],
                      distinct_per_row=True).select("word", doc_col)
-    return pairs if one_row_per_doc else pairs.distinct()
+    if one_row_per_doc:
+        return pairs
+    return pairs.repartition(tasks_for_words(corpus, text_col), "word", doc_col).distinct()
 
 
 def doc_frequency(
