@@ -226,3 +226,5 @@ def test_tasks_that_hold_pairs_follow_the_text(lines, monkeypatch):
     monkeypatch.setattr(counts, "CHARS_PER_TASK", 2)
     more = sum(len(text or "") for _, text in LINES) // 2
     assert more > 8 and _tasks_of_pairs(counts.doc_frequency(lines)) == {more}
+    assert _tasks_of_pairs(counts.word_stats(lines)) == {more}
+    assert _tasks_of_pairs(counts.word_stats(lines, tasks=9)) == {9}

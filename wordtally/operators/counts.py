@@ -115,9 +115,16 @@ def doc_frequency_by(corpus: DataFrame, group_col: str, doc_col: str = "doc",
     return pairs.distinct().groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("doc_count"))
 
 
-def word_stats(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
-    """``(word, word_count, doc_count)`` from one pass over per-document counts."""
-    per_doc = word_count_by_doc(corpus.filter(F.col(doc_col).isNotNull()), doc_col, text_col)
+def word_stats(corpus: DataFrame, doc_col: str = "doc", text_col: str = "text",
+               tasks: int | None = None) -> DataFrame:
+    """``(word, word_count, doc_count)`` from one pass over per-document counts.
+
+    Words are counted per document in ``tasks`` tasks, by default :func:`tasks_for_words`. Pass a
+    number if ``corpus`` is costly to read twice.
+    """
+    words = tokenize(corpus.filter(F.col(doc_col).isNotNull()), text_col, keep=[doc_col])
+    dealt = words.repartition(tasks or tasks_for_words(corpus, text_col), "word", doc_col)
+    per_doc = dealt.groupBy(doc_col, "word").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("word").agg(
         F.sum("n").cast("long").alias("word_count"),
         F.count(F.lit(1)).alias("doc_count"),

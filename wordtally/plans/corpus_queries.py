@@ -224,8 +224,9 @@ def word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_files_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics over each path's current version: ``word, word_count, doc_count``."""
-    lines = versions.current_lines(read_table(spark, tables_dir, "doc_lines"))
-    return counts.word_stats(lines_by_base_name(lines))
+    table = read_table(spark, tables_dir, "doc_lines")
+    lines = lines_by_base_name(versions.current_lines(table))
+    return counts.word_stats(lines, tasks=counts.tasks_for_words(table))
 
 
 def job_folder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
